@@ -1,0 +1,23 @@
+"""Size-checked handling of small lookup tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+# Largest lookup that is broadcast to every task.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def bounded_rows(df: DataFrame, max_rows: int) -> list[Row]:
+    """Collect a lookup that must stay small; fail loudly when it is not."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"lookup holds more than {max_rows} rows; it is not a small fixed table")
+    return rows
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast a lookup only when its row count is proven small; otherwise leave the join to the planner."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
