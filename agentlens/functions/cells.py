@@ -1,7 +1,12 @@
 """Column expressions that turn raw export cells into typed values.
 
-Every function here takes and returns a Spark ``Column``; nothing runs in
-Python per row, so the expressions stay inside whole-stage codegen.
+Each rule is written once as a Spark SQL expression (the ``*_sql`` builders,
+which take and return SQL text) and exposed as a ``Column`` through
+``F.expr``. Building one SQL expression per column keeps plan construction
+cheap on the driver, and every rule evaluates inside whole-stage codegen;
+nothing runs in Python per row.
+
+Arguments named ``e`` are SQL expressions; a plain column name is one.
 """
 
 from __future__ import annotations
@@ -9,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from agentlens import config
-
 # Full-width digits and their ASCII counterparts.
 FULL_WIDTH_DIGITS = "０１２３４５６７８９"
 ASCII_DIGITS = "0123456789"
@@ -23,179 +26,267 @@ _WHOLE_NUMBER = rf"^{NUMBER}$"
 _DATE_CELL = r"(?U)^(\d{4})([-/]?)(\d{2})\2(\d{2})(?:\s+\d{2}:\d{2}:\d{2})?$"
 
 
-def col_of(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+# SQL text helpers ---------------------------------------------------------------
+
+
+def lit(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def rx(pattern: str) -> str:
+    """A raw SQL string literal for a regular expression."""
+    if "'" in pattern:
+        raise ValueError("patterns must not contain single quotes")
+    return f"r'{pattern}'"
+
+
+def col(c: Column | str) -> Column:
+    return F.expr(c) if isinstance(c, str) else c
+
+
+def fold_digits_sql(e: str) -> str:
+    return f"translate({e}, '{FULL_WIDTH_DIGITS}', '{ASCII_DIGITS}')"
+
+
+def utrim_sql(e: str) -> str:
+    return f"regexp_replace({e}, {rx(r'(?U)^\s+|\s+$')}, '')"
+
+
+def blank_to_null_sql(e: str) -> str:
+    return f"nullif({utrim_sql(e)}, '')"
+
+
+def parse_date_sql(e: str) -> str:
+    s = utrim_sql(fold_digits_sql(e))
+    return (
+        f"CASE WHEN {s} RLIKE {rx(_DATE_CELL)} "
+        f"THEN try_to_date(regexp_replace({s}, {rx(_DATE_CELL)}, '$1-$3-$4'), 'yyyy-MM-dd') END"
+    )
+
+
+def parse_iso_date_sql(e: str) -> str:
+    s = f"regexp_replace({e}, {rx('[-_/]')}, '')"
+    return f"CASE WHEN {s} RLIKE {rx(r'^\d{8}$')} THEN try_to_date({s}, 'yyyyMMdd') END"
+
+
+def parse_number_sql(e: str) -> str:
+    s = utrim_sql(e)
+    return f"CASE WHEN {s} RLIKE {rx(_WHOLE_NUMBER)} THEN CAST({s} AS DOUBLE) END"
+
+
+def amount_sql(e: str) -> str:
+    return f"coalesce({parse_number_sql(e)}, CAST(0 AS DOUBLE))"
+
+
+def count_sql(e: str) -> str:
+    return f"coalesce(try_cast({parse_number_sql(e)} AS BIGINT), CAST(0 AS BIGINT))"
+
+
+def id_cell_sql(e: str) -> str:
+    digits = f"regexp_extract({utrim_sql(fold_digits_sql(e))}, {rx(r'^(\d+)(?:\.0)?$')}, 1)"
+    return f"CASE WHEN {digits} != '' THEN try_cast({digits} AS BIGINT) END"
+
+
+def ltv_cell_sql(e: str) -> str:
+    s = utrim_sql(e)
+    before = f"regexp_extract({s}, {rx('^(' + NUMBER + r')\(')}, 1)"
+    return (
+        f"CASE WHEN {before} != '' THEN CAST({before} AS DOUBLE) "
+        f"WHEN {s} RLIKE {rx(_WHOLE_NUMBER)} THEN CAST({s} AS DOUBLE) ELSE CAST(0 AS DOUBLE) END"
+    )
+
+
+def retention_cell_sql(e: str) -> str:
+    s = utrim_sql(e)
+    in_brackets = f"regexp_extract({s}, {rx(r'\((' + NUMBER + r')%\)')}, 1)"
+    trailing = f"regexp_extract({s}, {rx('(' + NUMBER + ')%$')}, 1)"
+    bare = f"CASE WHEN {s} RLIKE {rx(_WHOLE_NUMBER)} THEN CAST({s} AS DOUBLE) END"
+    return (
+        f"CASE WHEN {in_brackets} != '' THEN CAST({in_brackets} AS DOUBLE) "
+        f"WHEN {trailing} != '' THEN CAST({trailing} AS DOUBLE) "
+        f"WHEN {bare} <= 1 THEN {bare} * 100.0 "
+        f"WHEN {bare} IS NOT NULL THEN {bare} ELSE CAST(0 AS DOUBLE) END"
+    )
+
+
+def ratio_sql(a: str, b: str) -> str:
+    return f"CASE WHEN ({b}) > 0 THEN try_divide(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) ELSE CAST(0 AS DOUBLE) END"
+
+
+def round2_sql(e: str) -> str:
+    return f"rint(({e}) * 100.0) / 100.0"
+
+
+def header_names_sql(e: str) -> str:
+    return f"transform(split({e}, ','), x -> {utrim_sql('x')})"
+
+
+def resolve_alias_sql(names: str, aliases: tuple[str, ...]) -> str:
+    exact = [f"CASE WHEN array_contains({names}, {lit(a)}) THEN {lit(a)} END" for a in aliases]
+    loose = [f"get(filter({names}, x -> lower(x) = {lit(a.lower())}), 0)" for a in aliases]
+    return f"coalesce({', '.join(exact + loose)})"
+
+
+def contains_any_sql(e: str, needles: tuple[str, ...]) -> str:
+    tests = " OR ".join(f"instr({e}, {lit(n)}) > 0" for n in needles)
+    return f"coalesce(({tests}), false)"
+
+
+def name_tail_id_sql(e: str) -> str:
+    s = utrim_sql(fold_digits_sql(e))
+    ascii_tail = f"regexp_extract({s}, {rx(r'\((\d+)\)$')}, 1)"
+    wide_tail = f"regexp_extract({s}, {rx(r'（(\d+)）$')}, 1)"
+    return (
+        f"coalesce(CASE WHEN {ascii_tail} != '' THEN try_cast({ascii_tail} AS BIGINT) END, "
+        f"CASE WHEN {wide_tail} != '' THEN try_cast({wide_tail} AS BIGINT) END)"
+    )
+
+
+def clean_name_sql(e: str) -> str:
+    s = utrim_sql(fold_digits_sql(e))
+    without_ascii = utrim_sql(f"regexp_replace({s}, {rx(r'\(\d+\)$')}, '')")
+    return utrim_sql(f"regexp_replace({without_ascii}, {rx(r'（\d+）$')}, '')")
+
+
+def stable_id_sql(e: str) -> str:
+    return f"CASE WHEN ({e}) != '' THEN CAST(conv(substring(md5({e}), 1, 8), 16, 10) AS BIGINT) END"
 
 
-def fold_digits(c: Column | str) -> Column:
+def channel_tokens_sql(e: str) -> str:
+    s = utrim_sql(fold_digits_sql(e))
+    s = f"regexp_replace({s}, {rx(r'(?U)[-\s]+')}, '_')"
+    s = f"regexp_replace({s}, {rx('_+')}, '_')"
+    s = f"regexp_replace({s}, {rx('^_|_$')}, '')"
+    return f"split({s}, '_')"
+
+
+def token_sql(tokens: str, i: int) -> str:
+    return f"coalesce(get({tokens}, {i}), '')"
+
+
+def decode_sql(code: str, table: dict[str, str]) -> str:
+    pairs = ", ".join(f"{lit(k)}, {lit(v)}" for k, v in table.items())
+    return f"coalesce(try_element_at(map({pairs}), {code}), {code})"
+
+
+# Column wrappers ------------------------------------------------------------------
+
+
+def fold_digits(e: str) -> Column:
     """Replace full-width digits by ASCII digits."""
-    return F.translate(col_of(c), FULL_WIDTH_DIGITS, ASCII_DIGITS)
+    return F.expr(fold_digits_sql(e))
 
 
-def utrim(c: Column | str) -> Column:
+def utrim(e: str) -> Column:
     """Trim Unicode white space (the ideographic space included) from both ends."""
-    return F.regexp_replace(col_of(c), r"(?U)^\s+|\s+$", "")
+    return F.expr(utrim_sql(e))
 
 
-def blank_to_null(c: Column | str) -> Column:
+def blank_to_null(e: str) -> Column:
     """Trimmed text, or null when the cell is null or blank."""
-    t = utrim(c)
-    return F.when(t != "", t)
+    return F.expr(blank_to_null_sql(e))
 
 
-def parse_date(c: Column | str) -> Column:
+def parse_date(e: str) -> Column:
     """A raw date cell as a calendar date, or null.
 
     Full-width digits are folded and white space trimmed. Accepted layouts are
     yyyy-MM-dd, yyyy/MM/dd and yyyyMMdd with an optional time of day, which is
     dropped. Impossible dates, blanks and summary markers give null.
     """
-    s = utrim(fold_digits(c))
-    iso = F.regexp_replace(s, _DATE_CELL, "$1-$3-$4")
-    return F.when(s.rlike(_DATE_CELL), F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.expr(parse_date_sql(e))
 
 
-def parse_iso_date(c: Column | str) -> Column:
-    """A yyyy-MM-dd or yyyyMMdd string as a date, or null when it is not a real day."""
-    s = F.regexp_replace(col_of(c), r"[-_/]", "")
-    return F.when(s.rlike(r"^\d{8}$"), F.try_to_date(s, "yyyyMMdd"))
+def parse_iso_date(e: str) -> Column:
+    """A yyyy-MM-dd, yyyy_MM_dd or yyyyMMdd string as a date, or null when it is not a real day."""
+    return F.expr(parse_iso_date_sql(e))
 
 
-def parse_number(c: Column | str) -> Column:
+def parse_number(e: str) -> Column:
     """A plain decimal cell as a double; null when the cell is not such a number."""
-    s = utrim(c)
-    return F.when(s.rlike(_WHOLE_NUMBER), s.cast("double"))
+    return F.expr(parse_number_sql(e))
 
 
-def amount(c: Column | str) -> Column:
+def amount(e: str) -> Column:
     """A money cell as a double; bad, blank and null cells give 0."""
-    return F.coalesce(parse_number(c), F.lit(0.0))
+    return F.expr(amount_sql(e))
 
 
-def count(c: Column | str) -> Column:
+def count(e: str) -> Column:
     """A count cell as a whole number; bad, blank and null cells give 0."""
-    return F.coalesce(parse_number(c).try_cast("bigint"), F.lit(0).cast("bigint"))
+    return F.expr(count_sql(e))
 
 
-def id_cell(c: Column | str) -> Column:
+def id_cell(e: str) -> Column:
     """An id cell (full-width digits folded, optional ``.0``) as a long, else null."""
-    s = utrim(fold_digits(c))
-    digits = F.regexp_extract(s, r"^(\d+)(?:\.0)?$", 1)
-    return F.when(digits != "", digits.try_cast("bigint"))
+    return F.expr(id_cell_sql(e))
 
 
-def ltv_cell(c: Column | str) -> Column:
+def ltv_cell(e: str) -> Column:
     """A first-pay LTV cell: the number directly before ``(``, else a bare number, else 0."""
-    s = utrim(c)
-    before_bracket = F.regexp_extract(s, rf"^({NUMBER})\(", 1)
-    return (
-        F.when(before_bracket != "", before_bracket.cast("double"))
-        .when(s.rlike(_WHOLE_NUMBER), s.cast("double"))
-        .otherwise(F.lit(0.0))
-    )
+    return F.expr(ltv_cell_sql(e))
 
 
-def retention_cell(c: Column | str) -> Column:
+def retention_cell(e: str) -> Column:
     """A retention cell as a percentage.
 
     ``(x%)`` with ASCII brackets gives x; else a trailing ``x%`` gives x; else a
     bare number v gives v*100 when v <= 1 and v otherwise; anything else 0.
     """
-    s = utrim(c)
-    in_brackets = F.regexp_extract(s, rf"\(({NUMBER})%\)", 1)
-    trailing = F.regexp_extract(s, rf"({NUMBER})%$", 1)
-    bare = F.when(s.rlike(_WHOLE_NUMBER), s.cast("double"))
-    return (
-        F.when(in_brackets != "", in_brackets.cast("double"))
-        .when(trailing != "", trailing.cast("double"))
-        .when(bare <= 1.0, bare * 100.0)
-        .when(bare.isNotNull(), bare)
-        .otherwise(F.lit(0.0))
-    )
+    return F.expr(retention_cell_sql(e))
 
 
-def ratio(a: Column | str, b: Column | str) -> Column:
+def ratio(a: str, b: str) -> Column:
     """a / b when b > 0, else 0."""
-    a, b = col_of(a), col_of(b)
-    return F.when(b > 0, F.try_divide(a.cast("double"), b.cast("double"))).otherwise(F.lit(0.0))
+    return F.expr(ratio_sql(a, b))
 
 
-def round2(c: Column | str) -> Column:
-    """Round half to even to two decimal places."""
-    return F.rint(col_of(c) * 100.0) / 100.0
+def round2(e: str) -> Column:
+    """Round half to even to two decimal places (on the double times 100)."""
+    return F.expr(round2_sql(e))
 
 
-def header_names(header: Column | str) -> Column:
+def header_names(e: str) -> Column:
     """The trimmed column names of a comma-separated header line."""
-    return F.transform(F.split(col_of(header), ","), lambda x: utrim(x))
-
-
-def _equals_ignoring_case(alias: str):
-    def test(x: Column) -> Column:
-        return F.lower(x) == alias.lower()
+    return F.expr(header_names_sql(e))
 
-    return test
 
-
-def resolve_alias(names: Column, aliases: tuple[str, ...]) -> Column:
+def resolve_alias(names: str, aliases: tuple[str, ...]) -> Column:
     """The header name that holds a field: first exact alias match, else first case-insensitive one."""
-    exact = [F.when(F.array_contains(names, a), F.lit(a)) for a in aliases]
-    loose = [F.get(F.filter(names, _equals_ignoring_case(a)), 0) for a in aliases]
-    return F.coalesce(*exact, *loose)
+    return F.expr(resolve_alias_sql(names, aliases))
 
 
-def contains_any(c: Column, needles: tuple[str, ...]) -> Column:
-    """True when the text contains any of the substrings (case-sensitive)."""
-    out = F.lit(False)
-    for n in needles:
-        out = out | F.coalesce(c.contains(n), F.lit(False))
-    return out
+def contains_any(e: str, needles: tuple[str, ...]) -> Column:
+    """True when the text contains any of the substrings (case-sensitive); false for null."""
+    return F.expr(contains_any_sql(e, needles))
 
 
-def name_tail_id(c: Column | str) -> Column:
+def name_tail_id(e: str) -> Column:
     """The agent id carried in a name's final ``(123)`` or ``（123）``, else null."""
-    s = utrim(fold_digits(c))
-    ascii_tail = F.regexp_extract(s, r"\((\d+)\)$", 1)
-    wide_tail = F.regexp_extract(s, r"（(\d+)）$", 1)
-    return F.coalesce(
-        F.when(ascii_tail != "", ascii_tail.try_cast("bigint")),
-        F.when(wide_tail != "", wide_tail.try_cast("bigint")),
-    )
+    return F.expr(name_tail_id_sql(e))
 
 
-def clean_name(c: Column | str) -> Column:
+def clean_name(e: str) -> Column:
     """A name without one final ASCII id tail and then one final full-width id tail."""
-    s = utrim(fold_digits(c))
-    without_ascii = utrim(F.regexp_replace(s, r"\(\d+\)$", ""))
-    return utrim(F.regexp_replace(without_ascii, r"（\d+）$", ""))
+    return F.expr(clean_name_sql(e))
 
 
-def stable_id(clean: Column | str) -> Column:
+def stable_id(e: str) -> Column:
     """First 8 hex digits of the MD5 of the UTF-8 name as an unsigned integer; null for ''."""
-    c = col_of(clean)
-    return F.when(c != "", F.conv(F.substring(F.md5(c), 1, 8), 16, 10).cast("bigint"))
+    return F.expr(stable_id_sql(e))
 
 
-def channel_tokens(clean: Column | str) -> Column:
+def channel_tokens(e: str) -> Column:
     """The ``_``-separated tokens of a clean channel name, runs of ``-`` and spaces as ``_``."""
-    s = utrim(fold_digits(clean))
-    s = F.regexp_replace(s, r"(?U)[-\s]+", "_")
-    s = F.regexp_replace(s, r"_+", "_")
-    s = F.regexp_replace(s, r"^_|_$", "")
-    return F.split(s, "_")
+    return F.expr(channel_tokens_sql(e))
 
 
-def token(tokens: Column, i: int) -> Column:
-    """Token i of a token array, or '' when missing."""
-    return F.coalesce(F.get(tokens, i), F.lit(""))
+def token(tokens: str, i: int) -> Column:
+    """Token i of a token array expression, or '' when missing."""
+    return F.expr(token_sql(tokens, i))
 
 
-def decode(code: Column, table: dict[str, str]) -> Column:
+def decode(code: str, table: dict[str, str]) -> Column:
     """Decode a code through a fixed table; unknown codes pass through."""
-    m = F.create_map(*[F.lit(x) for kv in table.items() for x in kv])
-    return F.coalesce(F.try_element_at(m, code), code)
-
-
-def promotion_flags(raw_names_lower: Column) -> list[tuple[str, Column]]:
-    """One boolean per promotion label: does the lower-cased name carry one of its keywords."""
-    return [(label, contains_any(raw_names_lower, words)) for label, words in config.PROMOTION_KEYWORDS]
+    return F.expr(decode_sql(code, table))

@@ -40,28 +40,6 @@ def ltv_asof_columns(order: Window) -> list[Column]:
     ]
 
 
-def retention_day_sums(std_retention: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key and cohort day: line count and rate sums of each report retention kind.
-
-    Means over history are sums over counts, so these per-day partial sums are
-    all a running mean needs.
-    """
-    aggs: list[Column] = []
-    for kind, prefix in config.REPORT_RETENTION_KINDS:
-        is_kind = F.col("kind") == kind
-        aggs.append(F.count_if(is_kind).alias(f"{prefix}_lines"))
-        aggs += [F.sum(F.when(is_kind, F.col(f"ret_d{n}"))).alias(f"{prefix}_sum_d{n}") for n in config.RETENTION_AGES]
-    kinds = [k for k, _ in config.REPORT_RETENTION_KINDS]
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(k).isNotNull()
-    return (
-        std_retention.where(F.col("kind").isin(*kinds) & present)
-        .groupBy(*keys, F.col("cohort_date").alias("report_date"))
-        .agg(*aggs)
-    )
-
-
 def retention_running_columns(order: Window, suffix: str = "") -> list[Column]:
     """Running line counts and rate sums up to and including the row's day."""
     frame = order.rangeBetween(Window.unboundedPreceding, 0)
@@ -77,9 +55,56 @@ def mean_from_running(prefix: str, n: int, suffix: str = "") -> Column:
     return F.when(lines > 0, F.col(f"{prefix}_sum_d{n}{suffix}") / lines)
 
 
-def running_retention_means(probes: DataFrame, std_retention: DataFrame, keys: list[str], suffix: str) -> DataFrame:
-    """For each probe (keys, report_date): running retention line counts and sums over history <= that day."""
-    sums = retention_day_sums(std_retention, keys)
+RETENTION_GRAINS = {"pa": ["platform", "agent_id"], "a": ["agent_id"], "p": ["platform"], "day": []}
+
+
+def retention_sums(std_retention: DataFrame) -> DataFrame:
+    """Per-day retention line counts and rate sums at every grain the report uses, in one pass.
+
+    One ``groupingSets`` aggregation yields (platform, agent_id), agent_id,
+    platform and day grains; ``grain`` tags each row. The first three cover the
+    login, play and pay kinds with the grain's keys known; the day grain counts
+    every line of every kind (its ``all_lines``) for choosing the report day.
+    """
+    aggs: list[Column] = [F.count("*").alias("all_lines")]
+    for kind, prefix in config.REPORT_RETENTION_KINDS:
+        is_kind = F.col("kind") == kind
+        aggs.append(F.count_if(is_kind).alias(f"{prefix}_lines"))
+        aggs += [F.sum(F.when(is_kind, F.col(f"ret_d{n}"))).alias(f"{prefix}_sum_d{n}") for n in config.RETENTION_AGES]
+    rows = std_retention.select("kind", "platform", "agent_id", F.col("cohort_date").alias("report_date"), *[f"ret_d{n}" for n in config.RETENTION_AGES])
+    sets = [[*keys, "report_date"] for keys in RETENTION_GRAINS.values()]
+    out = rows.groupingSets(sets, "platform", "agent_id", "report_date").agg(
+        F.grouping("platform").alias("_gp"), F.grouping("agent_id").alias("_ga"), *aggs
+    )
+    grain = (
+        F.when((F.col("_gp") == 0) & (F.col("_ga") == 0), F.lit("pa"))
+        .when(F.col("_ga") == 0, F.lit("a"))
+        .when(F.col("_gp") == 0, F.lit("p"))
+        .otherwise(F.lit("day"))
+    )
+    out = out.withColumn("grain", grain).drop("_gp", "_ga")
+    report_lines = sum(F.col(f"{p}_lines") for _, p in config.REPORT_RETENTION_KINDS)
+    keyed = (
+        ((F.col("grain") == "pa") & F.col("platform").isNotNull() & F.col("agent_id").isNotNull())
+        | ((F.col("grain") == "a") & F.col("agent_id").isNotNull())
+        | ((F.col("grain") == "p") & F.col("platform").isNotNull())
+    )
+    return out.where((F.col("grain") == "day") | (keyed & (report_lines > 0)))
+
+
+def sums_of_grain(sums: DataFrame, grain: str) -> DataFrame:
+    keys = RETENTION_GRAINS[grain]
+    cols = [f"{p}_lines" for _, p in config.REPORT_RETENTION_KINDS] + [
+        f"{p}_sum_d{n}" for _, p in config.REPORT_RETENTION_KINDS for n in config.RETENTION_AGES
+    ]
+    return sums.where(F.col("grain") == grain).select(*keys, "report_date", *cols)
+
+
+def running_retention_means(probes: DataFrame, sums: DataFrame, keys: list[str], suffix: str) -> DataFrame:
+    """For each probe (keys, report_date): running retention line counts and sums over history <= that day.
+
+    ``sums`` holds per-day sums at the grain of ``keys``.
+    """
     timeline = probes.select(*keys, "report_date").distinct().withColumn(PROBE, F.lit(True))
     timeline = timeline.unionByName(sums.withColumn(PROBE, F.lit(False)), allowMissingColumns=True)
     return timeline.select(*keys, "report_date", PROBE, *retention_running_columns(_day_order(keys), suffix)).where(
@@ -102,10 +127,10 @@ def ltv_asof(spine: DataFrame, cohort_dedup: DataFrame) -> DataFrame:
     return t.select(*config.REPORT_KEY, PROBE, *ltv_asof_columns(_day_order(keys))).where(F.col(PROBE)).drop(PROBE)
 
 
-def retention_history_mean(spine: DataFrame, std_retention: DataFrame) -> DataFrame:
+def retention_history_mean(spine: DataFrame, sums: DataFrame) -> DataFrame:
     """Per report key and kind with history: mean rates over all its cohorts dated <= D."""
     keys = ["platform", "agent_id"]
-    run = running_retention_means(spine.select(*config.REPORT_KEY), std_retention, keys, "")
+    run = running_retention_means(spine.select(*config.REPORT_KEY), sums_of_grain(sums, "pa"), keys, "")
     per_kind = [
         F.struct(
             F.lit(kind).alias("kind"),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agentlens import config
+from agentlens.functions import cells
 from agentlens.operators.standardize import SOURCE_ORDER
 
 KEY = list(config.REPORT_KEY)
@@ -25,13 +26,12 @@ def first_seen(name: str, order: tuple[str, ...] = SOURCE_ORDER) -> Column:
 
 
 def _promotion_aggs() -> list[Column]:
-    counting = F.col("has_channel_header")
-    lower = F.lower(F.coalesce(F.col("agent_name"), F.lit("")))
+    lower = "lower(coalesce(agent_name, ''))"
     flags = [
-        F.bool_or(counting & _contains_any(lower, words)).alias(f"_promo_{i}")
+        F.expr(f"bool_or(has_channel_header AND {cells.contains_any_sql(lower, words)})").alias(f"_promo_{i}")
         for i, (_, words) in enumerate(config.PROMOTION_KEYWORDS)
     ]
-    return [F.count_if(counting).alias("_promo_rows"), *flags]
+    return [F.expr("count_if(has_channel_header)").alias("_promo_rows"), *flags]
 
 
 def _promotion_label() -> Column:
@@ -77,18 +77,15 @@ def promotion_method(std_agent: DataFrame) -> DataFrame:
     return agg.select(*KEY, _promotion_label().alias("promotion_method"))
 
 
-def _contains_any(c: Column, words: tuple[str, ...]) -> Column:
-    out = F.lit(False)
-    for w in words:
-        out = out | c.contains(w)
-    return out
-
+def daily_totals(std_daily: DataFrame, keep_unassigned: bool = False) -> DataFrame:
+    """Daily first-pay measures per (report_date, agent_id); the sheet has no platform.
 
-def daily_totals(std_daily: DataFrame) -> DataFrame:
-    """Daily first-pay measures per (report_date, agent_id); the sheet has no platform."""
+    With ``keep_unassigned`` lines without an agent id form a group of their
+    own (agent_id null), so the table still shows every day the sheet covers.
+    """
+    rows = std_daily if keep_unassigned else std_daily.where(F.col("agent_id").isNotNull())
     return (
-        std_daily.where(F.col("agent_id").isNotNull())
-        .groupBy("report_date", "agent_id")
+        rows.groupBy("report_date", "agent_id")
         .agg(
             first_seen("agent_name").alias("agent_name"),
             F.sum("fp_users").alias("fp_users"),
@@ -106,25 +103,21 @@ def primary_totals(std_primary: DataFrame) -> DataFrame:
 COST_MEASURES = ("spend", "impressions", "clicks", "withdrawals")
 
 
-def cost_totals(std_cost: DataFrame) -> DataFrame:
+def cost_totals(std_cost: DataFrame, with_day: bool = False) -> DataFrame:
     """Cost per (report_date, clean channel name) and per (report_date, platform).
 
-    A measure null on every line of a group stays null (``sum`` skips nulls).
+    Both grains come from one ``groupingSets`` pass over the cost lines. A
+    measure null on every line of a group stays null (``sum`` skips nulls).
+    With ``with_day`` a third grain, ``day``, totals every line of a day.
     """
-    sums = [F.sum(m).alias(m) for m in COST_MEASURES]
-    channel = (
-        std_cost.where(F.col("clean_name").isNotNull())
-        .groupBy("report_date", F.col("clean_name").alias("match_key"))
-        .agg(*sums)
-        .withColumn("grain", F.lit("channel"))
-    )
-    platform = (
-        std_cost.where(F.col("platform").isNotNull())
-        .groupBy("report_date", F.col("platform").alias("match_key"))
-        .agg(*sums)
-        .withColumn("grain", F.lit("platform"))
+    sets = [["report_date", "clean_name"], ["report_date", "platform"]] + ([["report_date"]] if with_day else [])
+    agg = std_cost.groupingSets(sets, "report_date", "clean_name", "platform").agg(
+        F.grouping("clean_name").alias("_gc"), F.grouping("platform").alias("_gp"), *[F.sum(m).alias(m) for m in COST_MEASURES]
     )
-    return channel.unionByName(platform).select("grain", "report_date", "match_key", *COST_MEASURES)
+    grain = F.when(F.col("_gc") == 0, F.lit("channel")).when(F.col("_gp") == 0, F.lit("platform")).otherwise(F.lit("day"))
+    key = F.when(F.col("_gc") == 0, F.col("clean_name")).when(F.col("_gp") == 0, F.col("platform"))
+    out = agg.select(grain.alias("grain"), "report_date", key.alias("match_key"), *COST_MEASURES)
+    return out.where((F.col("grain") == "day") | F.col("match_key").isNotNull())
 
 
 def platform_ltv_mean(std_platform_ltv: DataFrame) -> DataFrame:

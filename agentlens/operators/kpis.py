@@ -26,16 +26,10 @@ KEY = list(config.REPORT_KEY)
 PA = ["platform", "agent_id"]
 
 
-def _null_safe_left_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
-    return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
-
-
 def attach_daily(wide: DataFrame, daily_totals: DataFrame) -> DataFrame:
     """Daily first-pay figures for keys whose agent id has exactly one spine platform that day."""
     platforms = F.count("*").over(Window.partitionBy("report_date", "agent_id"))
-    daily = daily_totals.select(
+    daily = daily_totals.where(F.col("agent_id").isNotNull()).select(
         "report_date", "agent_id", F.col("fp_users").alias("daily_fp_users"), F.col("fp_amount").alias("daily_fp_amount")
     )
     return wide.withColumn("_spine_platforms", platforms).join(daily, ["report_date", "agent_id"], "left")
@@ -64,9 +58,7 @@ def attach_cost(wide: DataFrame, cost_totals: DataFrame) -> DataFrame:
     )
 
 
-def attach_timeline(
-    wide: DataFrame, cohort_dedup: DataFrame, std_retention: DataFrame, primary_totals: DataFrame
-) -> DataFrame:
+def attach_timeline(wide: DataFrame, cohort_dedup: DataFrame, ret_sums: DataFrame, primary_totals: DataFrame) -> DataFrame:
     """LTV as-of, retention history, primary users and running figures in one window pass.
 
     Spine rows and per-day history rows of the same (platform, agent_id) are
@@ -80,7 +72,7 @@ def attach_timeline(
         wide.withColumn("_deposits0", F.coalesce("deposits", F.lit(0.0))).withColumn(
             "_spend0", F.coalesce("cost_spend", F.lit(0.0))
         ),
-        [cohorts.ltv_history(cohort_dedup), cohorts.retention_day_sums(std_retention, PA), primary],
+        [cohorts.ltv_history(cohort_dedup), cohorts.sums_of_grain(ret_sums, "pa"), primary],
     )
     order = Window.partitionBy(*PA).orderBy(F.unix_date("report_date"))
     running = order.rangeBetween(Window.unboundedPreceding, 0)
@@ -104,11 +96,16 @@ def attach_timeline(
     return out.where(F.col(cohorts.PROBE)).drop(cohorts.PROBE, "_deposits0", "_spend0")
 
 
-def attach_coarse_retention(wide: DataFrame, std_retention: DataFrame) -> DataFrame:
+def attach_coarse_retention(wide: DataFrame, ret_sums: DataFrame) -> DataFrame:
     """Retention history means per agent id (all platforms) and per platform (all agents)."""
-    by_agent = cohorts.running_retention_means(wide.select("agent_id", "report_date"), std_retention, ["agent_id"], "_a")
+    by_agent = cohorts.running_retention_means(
+        wide.select("agent_id", "report_date"), cohorts.sums_of_grain(ret_sums, "a"), ["agent_id"], "_a"
+    )
     by_platform = cohorts.running_retention_means(
-        wide.select("platform", "report_date").where(F.col("platform").isNotNull()), std_retention, ["platform"], "_p"
+        wide.select("platform", "report_date").where(F.col("platform").isNotNull()),
+        cohorts.sums_of_grain(ret_sums, "p"),
+        ["platform"],
+        "_p",
     )
     return wide.join(by_agent, ["agent_id", "report_date"], "left").join(by_platform, ["platform", "report_date"], "left")
 
@@ -118,7 +115,7 @@ def report_measures(
     daily_totals: DataFrame,
     cost_totals: DataFrame,
     cohort_dedup: DataFrame,
-    std_retention: DataFrame,
+    ret_sums: DataFrame,
     primary_totals: DataFrame,
     end=None,
 ) -> DataFrame:
@@ -128,71 +125,70 @@ def report_measures(
         e = F.lit(end).cast("date")
         wide = wide.where(F.col("report_date") <= e)
         cohort_dedup = cohort_dedup.where(F.col("cohort_date") <= e)
-        std_retention = std_retention.where(F.col("cohort_date") <= e)
+        ret_sums = ret_sums.where(F.col("report_date") <= e)
         primary_totals = primary_totals.where(F.col("report_date") <= e)
         daily_totals = daily_totals.where(F.col("report_date") <= e)
         cost_totals = cost_totals.where(F.col("report_date") <= e)
     wide = attach_daily(wide, daily_totals)
     wide = attach_cost(wide, cost_totals)
-    wide = attach_timeline(wide, cohort_dedup, std_retention, primary_totals)
-    wide = attach_coarse_retention(wide, std_retention)
+    wide = attach_timeline(wide, cohort_dedup, ret_sums, primary_totals)
+    wide = attach_coarse_retention(wide, ret_sums)
     return wide
 
 
-def _z(c: str) -> Column:
-    return F.coalesce(F.col(c), F.lit(0))
-
-
-def base_columns() -> dict[str, Column]:
-    """Input measures of the ratios, nulls as 0."""
-    single = F.col("_spine_platforms") == 1
+def base_columns() -> dict[str, str]:
+    """Input measures of the ratios as SQL, nulls as 0."""
+    single = "_spine_platforms = 1"
     return {
-        "spend": F.coalesce(F.col("cost_spend"), F.lit(0.0)),
-        "impressions": F.coalesce(F.col("cost_impressions"), F.lit(0)).cast("bigint"),
-        "clicks": F.coalesce(F.col("cost_clicks"), F.lit(0)).cast("bigint"),
-        "registrations": _z("registrations").cast("bigint"),
-        "fp_users": F.coalesce(F.col("fp_users"), F.when(single, F.col("daily_fp_users")), F.lit(0)).cast("bigint"),
-        "fp_amount": F.coalesce(F.col("fp_amount"), F.when(single, F.col("daily_fp_amount")), F.lit(0.0)).cast("double"),
-        "primary_fp_users": _z("primary_fp_users").cast("bigint"),
-        "deposits": F.coalesce(F.col("deposits"), F.lit(0.0)),
-        "depositors": _z("depositors").cast("bigint"),
-        "withdrawals": F.coalesce(F.col("withdrawals"), F.col("cost_withdrawals"), F.lit(0.0)),
+        "spend": "coalesce(cost_spend, CAST(0 AS DOUBLE))",
+        "impressions": "CAST(coalesce(cost_impressions, 0) AS BIGINT)",
+        "clicks": "CAST(coalesce(cost_clicks, 0) AS BIGINT)",
+        "registrations": "CAST(coalesce(registrations, 0) AS BIGINT)",
+        "fp_users": f"CAST(coalesce(fp_users, CASE WHEN {single} THEN daily_fp_users END, 0) AS BIGINT)",
+        "fp_amount": f"CAST(coalesce(fp_amount, CASE WHEN {single} THEN daily_fp_amount END, 0) AS DOUBLE)",
+        "primary_fp_users": "CAST(coalesce(primary_fp_users, 0) AS BIGINT)",
+        "deposits": "coalesce(deposits, CAST(0 AS DOUBLE))",
+        "depositors": "CAST(coalesce(depositors, 0) AS BIGINT)",
+        "withdrawals": "coalesce(withdrawals, cost_withdrawals, CAST(0 AS DOUBLE))",
     }
 
 
+def _retention_mean_sql(prefix: str, n: int) -> str:
+    def mean(suffix: str) -> str:
+        return f"CASE WHEN {prefix}_lines{suffix} > 0 THEN {prefix}_sum_d{n}{suffix} / {prefix}_lines{suffix} END"
+
+    return f"coalesce({mean('_pa')}, {mean('_a')}, {mean('_p')}, CAST(0 AS DOUBLE))"
+
+
 def kpi_columns(wide: DataFrame, cfg: config.ReportConfig) -> DataFrame:
     """Every report measure and ratio per key, unrounded."""
     base = base_columns()
+    means = {
+        f"{prefix}_mean_d{n}": _retention_mean_sql(prefix, n)
+        for _, prefix in config.REPORT_RETENTION_KINDS
+        for n in config.RETENTION_AGES
+    }
     w = wide.select(
         *KEY,
         "agent_name",
         "department",
         "source",
-        F.coalesce(F.col("promotion_method"), F.lit("")).alias("promotion_method"),
+        F.expr("coalesce(promotion_method, '')").alias("promotion_method"),
         "spend_source",
         "running_deposits",
         "running_spend",
         "month_spend",
-        *[base[k].alias(k) for k in base],
+        *[F.expr(sql).alias(k) for k, sql in base.items()],
         *[F.col(f"asof_d{n}") for n in config.FPLTV_AGES],
-        *[
-            F.coalesce(
-                cohorts.mean_from_running(prefix, n, "_pa"),
-                cohorts.mean_from_running(prefix, n, "_a"),
-                cohorts.mean_from_running(prefix, n, "_p"),
-                F.lit(0.0),
-            ).alias(f"{prefix}_mean_d{n}")
-            for _, prefix in config.REPORT_RETENTION_KINDS
-            for n in config.RETENTION_AGES
-        ],
+        *[F.expr(sql).alias(k) for k, sql in means.items()],
     )
-    ratio = cells.ratio
+    ratio = cells.ratio_sql
     if cfg.withdrawal_estimate == "scale":
-        fp_net = F.col("fp_amount") - F.col("withdrawals") * ratio("fp_users", "depositors")
+        fp_net = f"fp_amount - withdrawals * {ratio('fp_users', 'depositors')}"
     else:
-        fp_net = F.col("fp_amount")
+        fp_net = "fp_amount"
     derived = {
-        "cpm": ratio("spend", F.col("impressions") / 1000.0),
+        "cpm": ratio("spend", "impressions / 1000.0"),
         "ctr": ratio("clicks", "impressions"),
         "cost_per_registration": ratio("spend", "registrations"),
         "cost_per_fp": ratio("spend", "fp_users"),
@@ -200,28 +196,26 @@ def kpi_columns(wide: DataFrame, cfg: config.ReportConfig) -> DataFrame:
         "fp_conversion": ratio("fp_users", "registrations"),
         "fp_arppu": ratio("fp_amount", "fp_users"),
         "fp_roas": ratio("fp_amount", "spend"),
-        "net_deposit": F.col("deposits") - F.col("withdrawals"),
+        "net_deposit": "deposits - withdrawals",
         "fp_net_deposit": fp_net,
         "cumulative_roas": ratio("running_deposits", "running_spend"),
-        "non_primary": F.greatest(F.col("fp_users") - F.col("primary_fp_users"), F.lit(0)).cast("bigint"),
+        "non_primary": "CAST(greatest(fp_users - primary_fp_users, 0) AS BIGINT)",
     }
     for n in (1, 2, 3, 7, 30):
-        derived[f"fp_ltv_d{n}"] = F.coalesce(F.col(f"asof_d{n}"), F.lit(0.0))
-    derived["fp_ltv_d15"] = F.coalesce(F.nullif(F.col("asof_d15"), F.lit(0.0)), F.col("asof_d14"), F.lit(0.0))
+        derived[f"fp_ltv_d{n}"] = f"coalesce(asof_d{n}, CAST(0 AS DOUBLE))"
+    derived["fp_ltv_d15"] = "coalesce(nullif(asof_d15, 0), asof_d14, CAST(0 AS DOUBLE))"
     for _, prefix in config.REPORT_RETENTION_KINDS:
         for n in config.RETENTION_AGES:
-            r = F.col(f"{prefix}_mean_d{n}")
+            r = f"{prefix}_mean_d{n}"
             if cfg.retention_scaling == "formula":
-                scaled = F.when(F.col("registrations") != 0, r * F.col("fp_users") / F.col("registrations")).otherwise(0.0)
+                derived[f"{prefix}_ret_d{n}"] = f"CASE WHEN registrations != 0 THEN {r} * fp_users / registrations ELSE CAST(0 AS DOUBLE) END"
             else:
-                scaled = r
-            derived[f"{prefix}_ret_d{n}"] = scaled
-    w = w.withColumns(derived)
-    return w.withColumns(
-        {
-            "fp_roi": ratio("fp_net_deposit", "spend"),
-            "fp_net_ratio": ratio("fp_net_deposit", "fp_amount"),
-            "non_primary_per_fp": ratio("non_primary", "fp_users"),
-            "non_primary_per_depositor": ratio("non_primary", "depositors"),
-        }
-    )
+                derived[f"{prefix}_ret_d{n}"] = r
+    w = w.select("*", *[F.expr(sql).alias(k) for k, sql in derived.items()])
+    second = {
+        "fp_roi": ratio("fp_net_deposit", "spend"),
+        "fp_net_ratio": ratio("fp_net_deposit", "fp_amount"),
+        "non_primary_per_fp": ratio("non_primary", "fp_users"),
+        "non_primary_per_depositor": ratio("non_primary", "depositors"),
+    }
+    return w.select("*", *[F.expr(sql).alias(k) for k, sql in second.items()])

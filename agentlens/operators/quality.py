@@ -62,11 +62,10 @@ def usable_sources(export_files: DataFrame, retention_rows: DataFrame, fx_rates:
     """Login, play and pay retention files, and whether they carry a date, platform and agent id."""
     kinds = ("ret_login", "ret_play", "ret_fpay")
     files = catalog.file_info(export_files, fx_rates).where(F.col("in_catalog") & F.col("kind").isin(*kinds))
-    names = F.col("header_names")
     has_columns = (
-        cells.resolve_alias(names, config.KEY_ALIASES["report_date"]).isNotNull()
-        & cells.resolve_alias(names, config.KEY_ALIASES["platform"]).isNotNull()
-        & cells.resolve_alias(names, config.KEY_ALIASES["agent_id"]).isNotNull()
+        cells.resolve_alias("header_names", config.KEY_ALIASES["report_date"]).isNotNull()
+        & cells.resolve_alias("header_names", config.KEY_ALIASES["platform"]).isNotNull()
+        & cells.resolve_alias("header_names", config.KEY_ALIASES["agent_id"]).isNotNull()
     )
     filled = retention_rows.groupBy("file_id").agg(
         *[

@@ -37,7 +37,7 @@ def merge_duplicate_columns(df: DataFrame) -> DataFrame:
 
 def header_layout(export_files: DataFrame) -> DataFrame:
     """Per file and distinct header name: where it occurs and whether same-named columns were merged."""
-    names = cells.header_names(F.col("header"))
+    names = cells.header_names("header")
     exploded = export_files.where(F.col("header").isNotNull()).select("file_id", F.posexplode(names).alias("pos", "column_name"))
     return (
         exploded.groupBy("file_id", "column_name")

@@ -6,7 +6,8 @@ Lines a standardiser drops are described by ``row_rejects`` with the reason,
 so every input line is accounted for.
 
 File-grain joins are many-to-one on ``file_id`` (unique per delivered file),
-so they never multiply rows; the planner broadcasts them when small.
+so they never multiply rows; the planner broadcasts them when small. Every
+derived column is one SQL expression from ``agentlens.functions.cells``.
 """
 
 from __future__ import annotations
@@ -16,34 +17,38 @@ from pyspark.sql import functions as F
 
 from agentlens import config
 from agentlens.functions import cells
+from agentlens.functions.cells import lit
 from agentlens.functions.lookups import checked_broadcast
 
 SOURCE_ORDER = ("file_id", "line_no", "row_id")
 
+def _e(sql: str) -> Column:
+    return F.expr(sql)
+
 
 def _with_file(rows: DataFrame, files: DataFrame, *cols: str) -> DataFrame:
     return rows.join(files.select("file_id", *cols), "file_id", "left")
 
 
-def _clean_or_null(raw: Column) -> Column:
-    return F.when(raw.isNotNull(), cells.clean_name(raw))
+def _clean_or_null_sql(c: str) -> str:
+    return f"CASE WHEN {c} IS NOT NULL THEN {cells.clean_name_sql(c)} END"
 
 
 def std_ops_rows(ops_rows: DataFrame) -> DataFrame:
     """Betting operation lines with a date and a channel name: clean name, tail id, four measures."""
-    d = cells.parse_date("date_text")
-    return ops_rows.where(d.isNotNull() & F.col("channel_name").isNotNull()).select(
+    d = cells.parse_date_sql("date_text")
+    return ops_rows.where(_e(f"({d}) IS NOT NULL AND channel_name IS NOT NULL")).select(
         "row_id",
         "file_id",
         "line_no",
-        d.alias("report_date"),
+        _e(d).alias("report_date"),
         F.col("channel_name").alias("agent_name"),
-        cells.clean_name("channel_name").alias("clean_name"),
-        cells.name_tail_id("channel_name").alias("tail_id"),
-        cells.amount("bet_amount").alias("bet_amount"),
-        cells.amount("win_amount").alias("win_amount"),
-        cells.count("bet_count").alias("bet_count"),
-        cells.count("bettors").alias("bettors"),
+        _e(cells.clean_name_sql("channel_name")).alias("clean_name"),
+        _e(cells.name_tail_id_sql("channel_name")).alias("tail_id"),
+        _e(cells.amount_sql("bet_amount")).alias("bet_amount"),
+        _e(cells.amount_sql("win_amount")).alias("win_amount"),
+        _e(cells.count_sql("bet_count")).alias("bet_count"),
+        _e(cells.count_sql("bettors")).alias("bettors"),
     )
 
 
@@ -53,13 +58,9 @@ def name_to_id(std_ops: DataFrame) -> DataFrame:
     Two partial aggregations: (name, id) counts first, then the best id per
     name, so a hot name never gathers its raw lines in one task.
     """
-    counts = (
-        std_ops.where(F.col("tail_id").isNotNull())
-        .groupBy("clean_name", "tail_id")
-        .agg(F.count("*").alias("n"))
-    )
+    counts = std_ops.where(F.col("tail_id").isNotNull()).groupBy("clean_name", "tail_id").agg(F.count("*").alias("n"))
     return counts.groupBy("clean_name").agg(
-        F.max_by("tail_id", F.struct(F.col("n"), -F.col("tail_id"))).alias("agent_id"),
+        F.expr("max_by(tail_id, struct(n, -tail_id))").alias("agent_id"),
         F.max("n").alias("occurrences"),
         F.count("*").alias("candidates"),
     )
@@ -68,22 +69,22 @@ def name_to_id(std_ops: DataFrame) -> DataFrame:
 def std_agent_rows(agent_rows: DataFrame, files: DataFrame, name_map: DataFrame, dept_lookup: DataFrame) -> DataFrame:
     """Agent report lines with a date and an agent id, platform, department and converted amounts."""
     rows = _with_file(agent_rows, files, "file_platform", "fx_rate", "header_names")
-    rows = rows.withColumn("clean_name", _clean_or_null(F.col("channel_name")))
+    rows = rows.withColumn("clean_name", _e(_clean_or_null_sql("channel_name")))
     mapped = name_map.select(F.col("clean_name"), F.col("agent_id").alias("mapped_id"))
     rows = rows.join(mapped, "clean_name", "left")
-    agent_id = F.coalesce(cells.id_cell("agent_id_text"), F.col("mapped_id"), cells.stable_id(F.col("clean_name")))
-    platform = F.coalesce(
-        F.col("file_platform"), F.when(F.col("clean_name").isNotNull(), cells.token(cells.channel_tokens("clean_name"), 0))
-    )
-    d = cells.parse_date("date_text")
+    agent_id = f"coalesce({cells.id_cell_sql('agent_id_text')}, mapped_id, {cells.stable_id_sql('clean_name')})"
+    platform = f"coalesce(file_platform, CASE WHEN clean_name IS NOT NULL THEN {cells.token_sql(cells.channel_tokens_sql('clean_name'), 0)} END)"
     rows = rows.select(
-        "*", d.alias("report_date"), agent_id.alias("agent_id"), platform.alias("platform")
+        "*",
+        _e(cells.parse_date_sql("date_text")).alias("report_date"),
+        _e(agent_id).alias("agent_id"),
+        _e(platform).alias("platform"),
     ).where(F.col("report_date").isNotNull() & F.col("agent_id").isNotNull())
     dept = checked_broadcast(
         dept_lookup.select(F.col("platform_key").alias("platform"), F.col("department").alias("lookup_department"))
     )
     rows = rows.join(dept, "platform", "left")
-    fx = F.coalesce(F.col("fx_rate"), F.lit(config.DEFAULT_FX_RATE))
+    fx = f"coalesce(fx_rate, CAST({config.DEFAULT_FX_RATE!r} AS DOUBLE))"
     return rows.select(
         "row_id",
         "file_id",
@@ -93,34 +94,34 @@ def std_agent_rows(agent_rows: DataFrame, files: DataFrame, name_map: DataFrame,
         "agent_id",
         F.col("channel_name").alias("agent_name"),
         "clean_name",
-        F.coalesce(F.col("lookup_department"), F.col("platform")).alias("department"),
-        *[cells.count(c).alias(c) for c in config.AGENT_COUNTS],
-        *[(cells.amount(c) / fx).alias(c) for c in config.AGENT_AMOUNTS],
-        F.array_contains(F.col("header_names"), config.CHANNEL_NAME_HEADER).alias("has_channel_header"),
+        _e("coalesce(lookup_department, platform)").alias("department"),
+        *[_e(cells.count_sql(c)).alias(c) for c in config.AGENT_COUNTS],
+        *[_e(f"{cells.amount_sql(c)} / {fx}").alias(c) for c in config.AGENT_AMOUNTS],
+        _e(f"array_contains(header_names, {lit(config.CHANNEL_NAME_HEADER)})").alias("has_channel_header"),
     )
 
 
 def std_daily_rows(daily_rows: DataFrame, name_map: DataFrame) -> DataFrame:
     """Daily first-pay lines with a date; id from the id cell or the learned name map, never a hash."""
-    d = cells.parse_date("date_text")
-    rows = daily_rows.where(d.isNotNull()).withColumn("clean_name", _clean_or_null(F.col("channel_name")))
+    d = cells.parse_date_sql("date_text")
+    rows = daily_rows.where(_e(f"({d}) IS NOT NULL")).withColumn("clean_name", _e(_clean_or_null_sql("channel_name")))
     mapped = name_map.select(F.col("clean_name"), F.col("agent_id").alias("mapped_id"))
     rows = rows.join(mapped, "clean_name", "left")
     return rows.select(
         "row_id",
         "file_id",
         "line_no",
-        d.alias("report_date"),
-        F.coalesce(cells.id_cell("agent_id_text"), F.col("mapped_id")).alias("agent_id"),
+        _e(d).alias("report_date"),
+        _e(f"coalesce({cells.id_cell_sql('agent_id_text')}, mapped_id)").alias("agent_id"),
         F.col("channel_name").alias("agent_name"),
-        cells.count("fp_users").alias("fp_users"),
-        cells.amount("fp_amount").alias("fp_amount"),
-        cells.count("active_depositors").alias("active_depositors"),
+        _e(cells.count_sql("fp_users")).alias("fp_users"),
+        _e(cells.amount_sql("fp_amount")).alias("fp_amount"),
+        _e(cells.count_sql("active_depositors")).alias("active_depositors"),
     )
 
 
-def _cohort_platform() -> Column:
-    return F.coalesce(F.col("file_platform"), cells.blank_to_null("platform_text"))
+_COHORT_PLATFORM = f"coalesce(file_platform, {cells.blank_to_null_sql('platform_text')})"
+_COHORT_AGENT = f"coalesce({cells.id_cell_sql('agent_id_text')}, {cells.name_tail_id_sql('agent_name')})"
 
 
 def std_retention_rows(retention_rows: DataFrame, files: DataFrame) -> DataFrame:
@@ -130,36 +131,39 @@ def std_retention_rows(retention_rows: DataFrame, files: DataFrame) -> DataFrame
     referral-type column.
     """
     rows = _with_file(retention_rows, files, "file_platform", "kind", "header_names")
-    d = cells.parse_date("date_text")
-    keep_referral = ~F.array_contains(F.col("header_names"), config.REFERRAL_TYPE_HEADER) | (
-        F.coalesce(cells.utrim("referral_type"), F.lit("")) == config.REFERRAL_ALL
+    d = cells.parse_date_sql("date_text")
+    kinds = ", ".join(lit(k) for k in config.RETENTION_KINDS)
+    keep = (
+        f"kind IN ({kinds}) AND ({d}) IS NOT NULL AND "
+        f"(NOT array_contains(header_names, {lit(config.REFERRAL_TYPE_HEADER)}) "
+        f"OR coalesce({cells.utrim_sql('referral_type')}, '') = {lit(config.REFERRAL_ALL)})"
     )
-    return rows.where(F.col("kind").isin(*config.RETENTION_KINDS) & d.isNotNull() & keep_referral).select(
+    return rows.where(_e(keep)).select(
         "row_id",
         "file_id",
         "line_no",
         "kind",
-        d.alias("cohort_date"),
-        _cohort_platform().alias("platform"),
-        F.coalesce(cells.id_cell("agent_id_text"), cells.name_tail_id("agent_name")).alias("agent_id"),
-        cells.count("fp_users").alias("fp_users"),
-        *[cells.retention_cell(f"ret_d{n}").alias(f"ret_d{n}") for n in config.RETENTION_AGES],
+        _e(d).alias("cohort_date"),
+        _e(_COHORT_PLATFORM).alias("platform"),
+        _e(_COHORT_AGENT).alias("agent_id"),
+        _e(cells.count_sql("fp_users")).alias("fp_users"),
+        *[_e(cells.retention_cell_sql(f"ret_d{n}")).alias(f"ret_d{n}") for n in config.RETENTION_AGES],
     )
 
 
 def std_primary_rows(retention_rows: DataFrame, files: DataFrame, primary_source: str = config.REFERRAL_ALL) -> DataFrame:
     """First-pay users of login-retention lines whose referral type is ``primary_source``."""
     rows = _with_file(retention_rows, files, "file_platform", "kind")
-    d = cells.parse_date("date_text")
-    agent_id = F.coalesce(cells.id_cell("agent_id_text"), cells.name_tail_id("agent_name"))
+    d = cells.parse_date_sql("date_text")
+    keep = f"kind = 'ret_login' AND {cells.utrim_sql('referral_type')} = {lit(primary_source)} AND ({d}) IS NOT NULL"
     return (
-        rows.where((F.col("kind") == "ret_login") & (cells.utrim("referral_type") == primary_source) & d.isNotNull())
+        rows.where(_e(keep))
         .select(
             "row_id",
-            d.alias("report_date"),
-            _cohort_platform().alias("platform"),
-            agent_id.alias("agent_id"),
-            cells.count("fp_users").alias("primary_fp_users"),
+            _e(d).alias("report_date"),
+            _e(_COHORT_PLATFORM).alias("platform"),
+            _e(_COHORT_AGENT).alias("agent_id"),
+            _e(cells.count_sql("fp_users")).alias("primary_fp_users"),
         )
         .where(F.col("agent_id").isNotNull())
     )
@@ -168,77 +172,74 @@ def std_primary_rows(retention_rows: DataFrame, files: DataFrame, primary_source
 def std_fpltv_rows(fpltv_rows: DataFrame, files: DataFrame) -> DataFrame:
     """First-pay LTV lines with a cohort date: platform, id from the id cell only, seven ages."""
     rows = _with_file(fpltv_rows, files, "file_platform")
-    d = cells.parse_date("date_text")
-    return rows.where(d.isNotNull()).select(
+    d = cells.parse_date_sql("date_text")
+    return rows.where(_e(f"({d}) IS NOT NULL")).select(
         "row_id",
         "file_id",
-        d.alias("cohort_date"),
-        _cohort_platform().alias("platform"),
-        cells.id_cell("agent_id_text").alias("agent_id"),
-        *[cells.ltv_cell(f"ltv_d{n}").alias(f"ltv_d{n}") for n in config.FPLTV_AGES],
+        _e(d).alias("cohort_date"),
+        _e(_COHORT_PLATFORM).alias("platform"),
+        _e(cells.id_cell_sql("agent_id_text")).alias("agent_id"),
+        *[_e(cells.ltv_cell_sql(f"ltv_d{n}")).alias(f"ltv_d{n}") for n in config.FPLTV_AGES],
     )
 
 
 def std_platform_ltv_rows(platform_ltv_rows: DataFrame) -> DataFrame:
     """Platform LTV lines with a date and a platform: five ages as plain numbers."""
-    d = cells.parse_date("date_text")
-    p = cells.blank_to_null("platform_text")
-    return platform_ltv_rows.where(d.isNotNull() & p.isNotNull()).select(
+    d = cells.parse_date_sql("date_text")
+    p = cells.blank_to_null_sql("platform_text")
+    return platform_ltv_rows.where(_e(f"({d}) IS NOT NULL AND ({p}) IS NOT NULL")).select(
         "row_id",
-        d.alias("report_date"),
-        p.alias("platform"),
-        *[cells.amount(f"ltv_d{n}").alias(f"ltv_d{n}") for n in config.PLATFORM_LTV_AGES],
+        _e(d).alias("report_date"),
+        _e(p).alias("platform"),
+        *[_e(cells.amount_sql(f"ltv_d{n}")).alias(f"ltv_d{n}") for n in config.PLATFORM_LTV_AGES],
     )
 
 
 def std_cost_rows(ad_cost_rows: DataFrame, files: DataFrame) -> DataFrame:
     """Cost lines with a date; a measure whose column the file lacks stays null."""
     rows = _with_file(ad_cost_rows, files, "header_names")
-    names = F.coalesce(F.col("header_names"), F.array().cast("array<string>"))
-    d = cells.parse_date("date_text")
+    names = "coalesce(header_names, CAST(array() AS ARRAY<STRING>))"
+    d = cells.parse_date_sql("date_text")
 
     def measure(name: str, parse) -> Column:
-        present = cells.resolve_alias(names, config.COST_MEASURE_ALIASES[name]).isNotNull()
-        return F.when(present, parse(name)).alias(name)
+        present = cells.resolve_alias_sql(names, config.COST_MEASURE_ALIASES[name])
+        return _e(f"CASE WHEN ({present}) IS NOT NULL THEN {parse(name)} END").alias(name)
 
-    return rows.where(d.isNotNull()).select(
+    return rows.where(_e(f"({d}) IS NOT NULL")).select(
         "row_id",
-        d.alias("report_date"),
-        _clean_or_null(F.col("channel_name")).alias("clean_name"),
-        cells.blank_to_null("platform_text").alias("platform"),
-        measure("spend", cells.amount),
-        measure("impressions", cells.count),
-        measure("clicks", cells.count),
-        measure("withdrawals", cells.amount),
+        _e(d).alias("report_date"),
+        _e(_clean_or_null_sql("channel_name")).alias("clean_name"),
+        _e(cells.blank_to_null_sql("platform_text")).alias("platform"),
+        measure("spend", cells.amount_sql),
+        measure("impressions", cells.count_sql),
+        measure("clicks", cells.count_sql),
+        measure("withdrawals", cells.amount_sql),
     )
 
 
 def row_rejects(tables: dict[str, DataFrame], files: DataFrame, name_map: DataFrame) -> DataFrame:
     """Every export line a standardiser drops, other than by the referral filter, with the reason."""
-    date_ok = cells.parse_date("date_text").isNotNull()
-    summary = F.coalesce(F.col("date_text").contains("数据汇总"), F.lit(False))
-
-    def rejects(name: str, df: DataFrame, extra: list[tuple[str, Column]]) -> DataFrame:
-        reason = F.when(summary, F.lit("summary")).when(~date_ok, F.lit("no_date"))
-        for tag, bad in extra:
-            reason = reason.when(bad, F.lit(tag))
-        return df.select(F.lit(name).alias("source_table"), "row_id", "file_id", reason.alias("reason")).where(
+    d = cells.parse_date_sql("date_text")
+
+    def rejects(name: str, df: DataFrame, extra: list[tuple[str, str]]) -> DataFrame:
+        branches = "".join(f" WHEN {cond} THEN '{tag}'" for tag, cond in extra)
+        reason = f"CASE WHEN coalesce(instr(date_text, '数据汇总') > 0, false) THEN 'summary' WHEN ({d}) IS NULL THEN 'no_date'{branches} END"
+        return df.select(F.lit(name).alias("source_table"), "row_id", "file_id", _e(reason).alias("reason")).where(
             F.col("reason").isNotNull()
         )
 
-    agent = tables["agent_report_rows"].withColumn("clean_name", _clean_or_null(F.col("channel_name")))
+    agent = tables["agent_report_rows"].withColumn("clean_name", _e(_clean_or_null_sql("channel_name")))
     agent = agent.join(name_map.select("clean_name", F.col("agent_id").alias("mapped_id")), "clean_name", "left")
-    no_id = F.coalesce(
-        cells.id_cell("agent_id_text"), F.col("mapped_id"), cells.stable_id(F.col("clean_name"))
-    ).isNull()
+    no_id = f"coalesce({cells.id_cell_sql('agent_id_text')}, mapped_id, {cells.stable_id_sql('clean_name')}) IS NULL"
     retention = _with_file(tables["retention_rows"], files, "kind")
+    kinds = ", ".join(lit(k) for k in config.RETENTION_KINDS)
     parts = [
         rejects("agent_report_rows", agent, [("no_id", no_id)]),
-        rejects("ops_rows", tables["ops_rows"], [("no_name", F.col("channel_name").isNull())]),
+        rejects("ops_rows", tables["ops_rows"], [("no_name", "channel_name IS NULL")]),
         rejects("daily_user_rows", tables["daily_user_rows"], []),
-        rejects("retention_rows", retention, [("no_kind", ~F.coalesce(F.col("kind").isin(*config.RETENTION_KINDS), F.lit(False)))]),
+        rejects("retention_rows", retention, [("no_kind", f"NOT coalesce(kind IN ({kinds}), false)")]),
         rejects("fpltv_rows", tables["fpltv_rows"], []),
-        rejects("platform_ltv_rows", tables["platform_ltv_rows"], [("no_name", cells.blank_to_null("platform_text").isNull())]),
+        rejects("platform_ltv_rows", tables["platform_ltv_rows"], [("no_name", f"({cells.blank_to_null_sql('platform_text')}) IS NULL")]),
         rejects("ad_cost_rows", tables["ad_cost_rows"], []),
     ]
     out = parts[0]

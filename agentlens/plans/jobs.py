@@ -18,7 +18,7 @@ from agentlens import config
 from agentlens.functions import cells
 from agentlens.operators import cohorts, facts, kpis, manifest, quality, sheets, spine
 from agentlens.plans import report
-from agentlens.plans.pipeline import ReportPipeline
+from agentlens.plans.pipeline import ReportFacts, ReportPipeline
 from agentlens.sources import catalog, sinks
 from agentlens.sources.tables import ExportTables, load_tables
 
@@ -34,6 +34,14 @@ def _pipeline(spark: SparkSession, source_dir: str, cfg: config.ReportConfig | N
     return ReportPipeline(_tables(spark, source_dir), cfg)
 
 
+def _facts(
+    spark: SparkSession, source_dir: str, cfg: config.ReportConfig | None = None, output_dir: str | None = None, job: str = "facts"
+) -> ReportFacts:
+    """The report's key-grain facts, written once under the run folder and read back."""
+    out = output_dir or sinks.run_dir(spark, job)
+    return _pipeline(spark, source_dir, cfg).report_facts().materialize(f"{out}/facts")
+
+
 # File catalog -----------------------------------------------------------------
 
 
@@ -157,19 +165,19 @@ def channel_taxonomy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each distinct clean channel name decoded into platform, department, type, media, method, group."""
     rows = _tables(spark, source_dir).agent_report_rows
     clean = rows.where(F.col("channel_name").isNotNull()).select(cells.clean_name("channel_name").alias("clean_name")).distinct()
-    tok = cells.channel_tokens("clean_name")
-    return clean.select(
+    tokens = clean.select("clean_name", cells.channel_tokens("clean_name").alias("tok"))
+    return tokens.select(
         "clean_name",
         F.lit(config.PRODUCT).alias("product"),
-        cells.token(tok, 0).alias("platform_token"),
-        cells.token(tok, 1).alias("department"),
-        cells.token(tok, 2).alias("type_code"),
-        cells.decode(cells.token(tok, 2), config.TYPE_CODES).alias("type_name"),
-        cells.token(tok, 3).alias("media_code"),
-        cells.decode(cells.token(tok, 3), config.MEDIA_CODES).alias("media_name"),
-        cells.token(tok, 4).alias("method_code"),
-        cells.decode(cells.token(tok, 4), config.METHOD_CODES).alias("method_name"),
-        cells.token(tok, 5).alias("group_name"),
+        cells.token("tok", 0).alias("platform_token"),
+        cells.token("tok", 1).alias("department"),
+        cells.token("tok", 2).alias("type_code"),
+        cells.decode(cells.token_sql("tok", 2), config.TYPE_CODES).alias("type_name"),
+        cells.token("tok", 3).alias("media_code"),
+        cells.decode(cells.token_sql("tok", 3), config.MEDIA_CODES).alias("media_name"),
+        cells.token("tok", 4).alias("method_code"),
+        cells.decode(cells.token_sql("tok", 4), config.METHOD_CODES).alias("method_name"),
+        cells.token("tok", 5).alias("group_name"),
     )
 
 
@@ -346,17 +354,19 @@ def spine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def resolve_report_date(spark: SparkSession, source_dir: str, requested: _dt.date | None = None) -> DataFrame:
     """The report day: the requested day if any source has it, else the latest; or the latest agent day."""
-    return _pipeline(spark, source_dir).resolve_report_date(requested)
+    return _pipeline(spark, source_dir).report_facts().resolve_report_date(requested)
 
 
 def ltv_asof(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per report key, the LTV of the latest cohort old enough for each age."""
-    return _pipeline(spark, source_dir).ltv_asof()
+    p = _pipeline(spark, source_dir)
+    return cohorts.ltv_asof(p.spine, p.cohort_dedup)
 
 
 def retention_history_mean(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per report key and retention kind, mean rates over all cohorts up to the day."""
-    return _pipeline(spark, source_dir).retention_history_mean()
+    p = _pipeline(spark, source_dir)
+    return cohorts.retention_history_mean(p.spine, p.retention_sums)
 
 
 def preferred_retention_source(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -399,15 +409,15 @@ def key_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def join_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day: control totals before and after attaching agent facts to the spine."""
-    p = _pipeline(spark, source_dir)
-    return quality.join_audit(p.spine_with_facts, p.agent_daily)
+    f = _facts(spark, source_dir, job="join_audit")
+    return quality.join_audit(f.spine_with_facts, f.agent_facts)
 
 
 # Report views -----------------------------------------------------------------
 
 
 def _kpis(spark: SparkSession, source_dir: str, cfg: config.ReportConfig | None = None) -> DataFrame:
-    return report.report_kpis(_pipeline(spark, source_dir, cfg))
+    return report.report_kpis(_facts(spark, source_dir, cfg, job="report_views"))
 
 
 def agent_cost_join(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -481,11 +491,11 @@ def daily_agent_report(
     p = _pipeline(spark, source_dir, cfg)
     out = output_dir or sinks.run_dir(spark, "daily_agent_report")
     sinks.write_table(p.rejects, f"{out}/rejects")
-    day = p.report_day(requested)
+    f = p.report_facts().materialize(f"{out}/facts")
+    day = f.report_day(requested)
     if day is None:
         return report.empty_report(spark)
-    rep = report.range_agent_report(p, day, day)
-    sinks.write_report_days(rep, f"{out}/report")
+    sinks.write_report_days(report.range_agent_report(f, day, day), f"{out}/report")
     written = sinks.read_report(spark, f"{out}/report", day, day)
     sinks.write_table(quality.column_profile(written), f"{out}/profile/report_date={day.isoformat()}")
     return written
@@ -500,18 +510,17 @@ def range_agent_report(
     cfg: config.ReportConfig | None = None,
 ) -> DataFrame:
     """Build the report for every day of [start, end] in one plan; write one partition per day."""
-    p = _pipeline(spark, source_dir, cfg)
     if start is not None and end is not None and start > end:
         return report.empty_report(spark)
     out = output_dir or sinks.run_dir(spark, "range_agent_report")
-    sinks.write_report_days(report.range_agent_report(p, start, end), f"{out}/report")
+    f = _facts(spark, source_dir, cfg, output_dir=out)
+    sinks.write_report_days(report.range_agent_report(f, start, end), f"{out}/report")
     return sinks.read_report(spark, f"{out}/report", start, end)
 
 
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-column profile of the finished daily report."""
-    p = _pipeline(spark, source_dir)
-    return quality.column_profile(report.daily_agent_report(p))
+    return quality.column_profile(report.daily_agent_report(_facts(spark, source_dir, job="column_profile")))
 
 
 # Sites and export tasks -------------------------------------------------------

@@ -1,13 +1,20 @@
-"""One lazily built plan from landed tables to report-ready fact tables.
-
-``ReportPipeline`` memoises each stage's DataFrame so that a job asking for
-several outputs builds each stage's plan once; nothing is computed until an
-action runs. Every attribute is a plain DataFrame that can be inspected or
-written on its own.
+"""From landed tables to report-ready fact tables.
+
+``ReportPipeline`` builds every stage lazily and memoises each stage's
+DataFrame, so a job asking for several outputs builds each plan once.
+
+``ReportFacts`` is the hand-over point to the report: the key-grain facts
+(agent facts, daily and primary totals, cost totals, cohort LTV and per-day
+retention sums). These are orders of magnitude smaller than the raw lines.
+``materialize`` writes them once to a shared folder and reads them back, so
+the raw row tables are scanned once per source, the report's plan starts
+from small Parquet tables, and a lost executor never forces a recompute from
+the raw exports.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, fields
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -83,11 +90,6 @@ class ReportPipeline:
     def promotion(self) -> DataFrame:
         return facts.promotion_method(self.std_agent)
 
-    @cached_property
-    def agent_facts(self) -> DataFrame:
-        """agent_daily and promotion_method in one aggregation over the agent lines."""
-        return facts.agent_daily(self.std_agent, with_promotion=True)
-
     @cached_property
     def daily_totals(self) -> DataFrame:
         return facts.daily_totals(self.std_daily)
@@ -112,33 +114,82 @@ class ReportPipeline:
     def retention_dedup(self) -> DataFrame:
         return facts.retention_dedup(self.std_retention)
 
-    # Spine ------------------------------------------------------------------
+    @cached_property
+    def retention_sums(self) -> DataFrame:
+        return cohorts.retention_sums(self.std_retention)
+
     @cached_property
     def spine(self) -> DataFrame:
         return spine.build_spine(self.agent_daily, self.retention_dedup, self.cohort_dedup)
 
+    def report_facts(self) -> "ReportFacts":
+        """The key-grain facts of the report, still lazy."""
+        return ReportFacts(
+            agent_facts=facts.agent_daily(self.std_agent, with_promotion=True),
+            daily_totals=facts.daily_totals(self.std_daily, keep_unassigned=True),
+            primary_totals=self.primary_totals,
+            cost_totals=facts.cost_totals(self.std_cost, with_day=True),
+            cohort_dedup=self.cohort_dedup,
+            retention_sums=self.retention_sums,
+            platform_ltv_days=self.std_platform_ltv.select("report_date").distinct(),
+            cfg=self.cfg,
+        )
+
+
+@dataclass(frozen=True)
+class ReportFacts:
+    agent_facts: DataFrame
+    daily_totals: DataFrame
+    primary_totals: DataFrame
+    cost_totals: DataFrame
+    cohort_dedup: DataFrame
+    retention_sums: DataFrame
+    platform_ltv_days: DataFrame
+    cfg: config.ReportConfig
+
+    @property
+    def spark(self):
+        return self.agent_facts.sparkSession
+
+    def materialize(self, folder: str) -> "ReportFacts":
+        """Write each fact table under ``folder`` and return the facts read back from there."""
+        stored = {}
+        for f in fields(self):
+            if f.name == "cfg":
+                continue
+            path = f"{folder.rstrip('/')}/{f.name}"
+            getattr(self, f.name).write.mode("overwrite").parquet(path)
+            stored[f.name] = self.spark.read.parquet(path)
+        return ReportFacts(cfg=self.cfg, **stored)
+
+    @cached_property
+    def cohort_keys(self) -> DataFrame:
+        """Distinct (report_date, platform, agent_id) of login, play, pay retention and LTV cohorts."""
+        ret = cohorts.sums_of_grain(self.retention_sums, "pa").select("report_date", "platform", "agent_id")
+        ltv = self.cohort_dedup.select(F.col("cohort_date").alias("report_date"), "platform", "agent_id")
+        return ret.unionByName(ltv)
+
     @cached_property
     def spine_with_facts(self) -> DataFrame:
         """The spine carrying the agent measures and promotion tag of agent keys (null on cohort keys)."""
         carried = [*config.AGENT_COUNTS, *config.AGENT_AMOUNTS, "promotion_method"]
-        return spine.build_spine(self.agent_facts, self.retention_dedup, self.cohort_dedup, carry=carried)
+        return spine.build_spine_from_keys(self.agent_facts, self.cohort_keys, carry=carried)
 
-    # Report date ------------------------------------------------------------
     def source_dates(self) -> DataFrame:
-        """Every report or cohort date of the sources that count for choosing the report day."""
+        """Every day a counted source covers, flagged when it comes from the agent report."""
         parts = [
-            self.std_agent.select("report_date", F.lit(True).alias("is_agent")),
-            self.std_daily.select("report_date", F.lit(False).alias("is_agent")),
-            self.std_platform_ltv.select("report_date", F.lit(False).alias("is_agent")),
-            self.std_cost.select("report_date", F.lit(False).alias("is_agent")),
-            self.std_primary.select("report_date", F.lit(False).alias("is_agent")),
-            self.std_retention.select(F.col("cohort_date").alias("report_date"), F.lit(False).alias("is_agent")),
-            self.std_fpltv.select(F.col("cohort_date").alias("report_date"), F.lit(False).alias("is_agent")),
+            self.agent_facts.select("report_date", F.lit(True).alias("is_agent")),
+            self.daily_totals.select("report_date", F.lit(False).alias("is_agent")),
+            self.platform_ltv_days.select("report_date", F.lit(False).alias("is_agent")),
+            self.cost_totals.where(F.col("grain") == "day").select("report_date", F.lit(False).alias("is_agent")),
+            self.primary_totals.select("report_date", F.lit(False).alias("is_agent")),
+            self.retention_sums.where(F.col("grain") == "day").select("report_date", F.lit(False).alias("is_agent")),
+            self.cohort_dedup.select(F.col("cohort_date").alias("report_date"), F.lit(False).alias("is_agent")),
         ]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out
+        return out.where(F.col("report_date").isNotNull())
 
     def resolve_report_date(self, requested=None) -> DataFrame:
         """One row: the report date and whether it replaces a requested day no source has."""
@@ -147,22 +198,13 @@ class ReportPipeline:
             agg = dates.agg(F.max(F.when(F.col("is_agent"), F.col("report_date"))).alias("a"), F.max("report_date").alias("m"))
             return agg.select(F.coalesce("a", "m").alias("report_date"), F.lit(False).alias("substituted"))
         req = F.lit(requested).cast("date")
-        agg = dates.agg(F.bool_or(F.col("report_date") == req).alias("has"), F.max("report_date").alias("m"))
+        agg = dates.agg(F.coalesce(F.bool_or(F.col("report_date") == req), F.lit(False)).alias("has"), F.max("report_date").alias("m"))
         return agg.select(
             F.when(F.col("has"), req).otherwise(F.col("m")).alias("report_date"),
-            F.when(F.col("has"), F.lit(False)).when(F.col("m").isNotNull(), F.lit(True)).otherwise(F.lit(False)).alias(
-                "substituted"
-            ),
+            (~F.col("has") & F.col("m").isNotNull()).alias("substituted"),
         )
 
     def report_day(self, requested=None):
         """The chosen report date as a Python date (one scalar reaches the driver), or None."""
         row = self.resolve_report_date(requested).first()
         return row["report_date"] if row else None
-
-    # Cohort look-backs ------------------------------------------------------
-    def ltv_asof(self) -> DataFrame:
-        return cohorts.ltv_asof(self.spine, self.cohort_dedup)
-
-    def retention_history_mean(self) -> DataFrame:
-        return cohorts.retention_history_mean(self.spine, self.std_retention)

@@ -16,17 +16,17 @@ from pyspark.sql import functions as F
 from agentlens import config
 from agentlens.functions import cells
 from agentlens.operators import kpis
-from agentlens.plans.pipeline import ReportPipeline
+from agentlens.plans.pipeline import ReportFacts
 
 REPORT_NAMES = [n for n, _, _ in config.REPORT_COLUMNS]
 
 
-def report_kpis(p: ReportPipeline, start=None, end=None) -> DataFrame:
+def report_kpis(f: ReportFacts, start=None, end=None) -> DataFrame:
     """Unrounded per-key measures and ratios for spine days in [start, end] (either bound optional)."""
     wide = kpis.report_measures(
-        p.spine_with_facts, p.daily_totals, p.cost_totals, p.cohort_dedup, p.std_retention, p.primary_totals, end=end
+        f.spine_with_facts, f.daily_totals, f.cost_totals, f.cohort_dedup, f.retention_sums, f.primary_totals, end=end
     )
-    out = kpis.kpi_columns(wide, p.cfg)
+    out = kpis.kpi_columns(wide, f.cfg)
     if start is not None:
         out = out.where(F.col("report_date") >= F.lit(start).cast("date"))
     return out
@@ -36,30 +36,27 @@ def conform(kpi: DataFrame) -> DataFrame:
     """The report layout: fixed names, types and order; doubles rounded to two places last."""
     cols = []
     for name, typ, _ in config.REPORT_COLUMNS:
-        if name == "product":
-            c = F.lit(config.PRODUCT)
-        else:
-            c = F.col(name)
-        c = c.cast(typ)
+        src = cells.lit(config.PRODUCT) if name == "product" else name
+        sql = f"CAST({src} AS {typ.upper()})"
         if typ == "double":
-            c = cells.round2(c)
-        cols.append(c.alias(name))
+            sql = cells.round2_sql(sql)
+        cols.append(F.expr(sql).alias(name))
     return kpi.select(*cols)
 
 
-def range_agent_report(p: ReportPipeline, start: _dt.date | None = None, end: _dt.date | None = None) -> DataFrame:
+def range_agent_report(f: ReportFacts, start: _dt.date | None = None, end: _dt.date | None = None) -> DataFrame:
     """The report for every spine day in [start, end]; an empty range gives an empty report."""
     if start is not None and end is not None and start > end:
-        return empty_report(p.spark)
-    return conform(report_kpis(p, start, end))
+        return empty_report(f.spark)
+    return conform(report_kpis(f, start, end))
 
 
-def daily_agent_report(p: ReportPipeline, requested: _dt.date | None = None) -> DataFrame:
+def daily_agent_report(f: ReportFacts, requested: _dt.date | None = None) -> DataFrame:
     """The report for the resolved report day; empty with the report schema when no source has a date."""
-    day = p.report_day(requested)
+    day = f.report_day(requested)
     if day is None:
-        return empty_report(p.spark)
-    return range_agent_report(p, day, day)
+        return empty_report(f.spark)
+    return range_agent_report(f, day, day)
 
 
 def empty_report(spark) -> DataFrame:

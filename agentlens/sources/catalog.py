@@ -1,19 +1,21 @@
 """The file catalog: which delivered files are data, what their names say, what kind they are.
 
 All operators here work at file grain (one row per delivered file), which
-is orders of magnitude smaller than the row tables; they are plain column
-expressions plus, for re-deliveries, one window per file identity.
+is orders of magnitude smaller than the row tables. The rules are single SQL
+expressions (``*_sql`` builders over SQL text) plus, for re-deliveries, one
+window per file identity.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agentlens import config
 from agentlens.functions import cells
+from agentlens.functions.cells import lit, rx
 from agentlens.functions.lookups import bounded_rows
 
 _FILE_COLUMNS = ["file_id", "path", "file_name", "size_bytes", "modified_at"]
@@ -22,212 +24,212 @@ _FILE_COLUMNS = ["file_id", "path", "file_name", "size_bytes", "modified_at"]
 _NAME_DATES = r"(?<!\d)(\d{4}-\d{2}-\d{2}|\d{4}_\d{2}_\d{2}|\d{8})(?!\d)"
 # Maximal yyyy-MM-dd or yyyyMMdd runs.
 _NAME_DATES_PLAIN = r"(?<!\d)(\d{4}-\d{2}-\d{2}|\d{8})(?!\d)"
-_COPY_SUFFIX = r" \(\d+\)$"
 
 
-def _file_name(path: Column) -> Column:
-    return F.substring_index(path, "/", -1)
+def file_name_sql(path: str) -> str:
+    return f"substring_index({path}, '/', -1)"
 
 
-def is_data_file(path: Column) -> Column:
+def is_data_file_sql(path: str) -> str:
     """True for a delivered file that is a data export, by the catalog rules on its path."""
-    name = _file_name(path)
-    ext = F.when(F.instr(name, ".") > 0, F.lower(F.substring_index(name, ".", -1)))
-    parts = F.split(path, "/")
-    folders = F.filter(parts, lambda x, i: i < F.size(parts) - 1)
+    name = file_name_sql(path)
+    ext = f"CASE WHEN instr({name}, '.') > 0 THEN lower(substring_index({name}, '.', -1)) END"
+    exts = ", ".join(lit(x) for x in config.DATA_EXTENSIONS)
+    parts = f"split({path}, '/')"
+    folders = f"slice({parts}, 1, size({parts}) - 1)"
+    tools = ", ".join(lit(x) for x in config.TOOL_FOLDERS)
     return (
-        F.coalesce(ext.isin(*config.DATA_EXTENSIONS), F.lit(False))
-        & ~name.startswith("~$")
-        & ~name.startswith(".")
-        & ~F.arrays_overlap(folders, F.array(*[F.lit(x) for x in config.TOOL_FOLDERS]))
-        & ~cells.contains_any(name, config.NON_DATA_NAME_PARTS)
-        & (path.contains("downloads") | name.startswith("TT-"))
+        f"(coalesce({ext} IN ({exts}), false)"
+        f" AND NOT startswith({name}, '~$') AND NOT startswith({name}, '.')"
+        f" AND NOT arrays_overlap({folders}, array({tools}))"
+        f" AND NOT {cells.contains_any_sql(name, config.NON_DATA_NAME_PARTS)}"
+        f" AND (instr({path}, 'downloads') > 0 OR startswith({name}, 'TT-')))"
     )
 
 
+def is_data_file(path: str = "path"):
+    return F.expr(is_data_file_sql(path))
+
+
 def file_catalog(export_files: DataFrame) -> DataFrame:
     """Delivered files that are data exports; repeated paths stay as separate deliveries."""
-    return (
-        export_files.where(is_data_file(F.col("path")))
-        .withColumn("file_name", _file_name(F.col("path")))
-        .select(*_FILE_COLUMNS)
-    )
+    return export_files.where(is_data_file("path")).withColumn("file_name", F.expr(file_name_sql("path"))).select(*_FILE_COLUMNS)
 
 
-def fx_rate_expr(region: Column, fx_rates: DataFrame, max_rows: int = 1000) -> Column:
+def fx_rate_sql(region: str, fx_rates: DataFrame, max_rows: int = 1000) -> str:
     """The rate of the lowest-priority-number region contained in ``region``, else the default.
 
     The rate table is a small fixed lookup; its size is checked before it is
     folded into one CASE expression, so no join is needed at all.
     """
     rows = bounded_rows(fx_rates.select("region", "rate", "priority").orderBy("priority", "region"), max_rows)
-    expr = F.lit(None).cast("double")
-    for r in reversed(rows):
-        expr = F.when(F.instr(region, F.lit(r["region"])) > 0, F.lit(float(r["rate"]))).otherwise(expr)
-    return F.coalesce(expr, F.lit(config.DEFAULT_FX_RATE))
+    branches = " ".join(f"WHEN instr({region}, {lit(r['region'])}) > 0 THEN CAST({float(r['rate'])!r} AS DOUBLE)" for r in rows)
+    default = f"CAST({config.DEFAULT_FX_RATE!r} AS DOUBLE)"
+    return f"CASE {branches} ELSE {default} END" if rows else default
 
 
-def name_metadata(file_name: Column) -> dict[str, Column]:
+def name_metadata_sql(file_name: str) -> dict[str, str]:
     """Product, platform, region, department, export type and date parsed from a file name."""
-    stem = F.regexp_replace(F.regexp_replace(file_name, r"\.[^.]*$", ""), _COPY_SUFFIX, "")
-    parts = F.split(stem, "-")
-    has_meta = (F.size(parts) >= 5) & ~F.coalesce(F.get(parts, 2).rlike(r"^\d+$"), F.lit(False))
+    stem = f"regexp_replace(regexp_replace({file_name}, {rx(r'\.[^.]*$')}, ''), {rx(r' \(\d+\)$')}, '')"
+    parts = f"split({stem}, '-')"
+    has_meta = f"(size({parts}) >= 5 AND NOT coalesce(get({parts}, 2) RLIKE {rx(r'^\d+$')}, false))"
     out = {
-        name: F.when(has_meta, F.get(parts, i))
+        name: f"CASE WHEN {has_meta} THEN get({parts}, {i}) END"
         for i, name in enumerate(["product", "platform", "region", "department", "export_type"])
     }
-    date_text = F.concat_ws("-", F.get(parts, 5), F.get(parts, 6), F.get(parts, 7))
-    out["file_date"] = F.when(
-        has_meta & (F.size(parts) >= 8) & date_text.rlike(r"^\d{4}-\d{2}-\d{2}$"),
-        F.try_to_date(date_text, "yyyy-MM-dd"),
+    date_text = f"concat_ws('-', get({parts}, 5), get({parts}, 6), get({parts}, 7))"
+    out["file_date"] = (
+        f"CASE WHEN {has_meta} AND size({parts}) >= 8 AND {date_text} RLIKE {rx(r'^\d{4}-\d{2}-\d{2}$')} "
+        f"THEN try_to_date({date_text}, 'yyyy-MM-dd') END"
     )
     return out
 
 
 def file_metadata(export_files: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Per catalog file: the metadata its name carries and the exchange rate of its region."""
-    cat = file_catalog(export_files)
-    meta = name_metadata(F.col("file_name"))
-    return cat.select(
-        "file_id",
-        *[meta[c].alias(c) for c in ["product", "platform", "region", "department", "export_type", "file_date"]],
-    ).withColumn("fx_rate", fx_rate_expr(F.col("region"), fx_rates))
+    meta = name_metadata_sql("file_name")
+    cols = ["product", "platform", "region", "department", "export_type", "file_date"]
+    return (
+        file_catalog(export_files)
+        .select("file_id", *[F.expr(meta[c]).alias(c) for c in cols])
+        .withColumn("fx_rate", F.expr(fx_rate_sql("region", fx_rates)))
+    )
 
 
-def kind_from_name(file_name: Column) -> Column:
-    lower = F.lower(file_name)
-    expr = F.lit(None).cast("string")
-    for kind, needles in reversed(config.NAME_KIND_RULES):
-        expr = F.when(cells.contains_any(lower, needles), F.lit(kind)).otherwise(expr)
-    return expr
+def kind_from_name_sql(file_name: str) -> str:
+    lower = f"lower({file_name})"
+    branches = " ".join(
+        f"WHEN {cells.contains_any_sql(lower, needles)} THEN {lit(kind)}" for kind, needles in config.NAME_KIND_RULES
+    )
+    return f"CASE {branches} END"
 
 
-def kind_from_header(header: Column) -> Column:
-    h = F.coalesce(header, F.lit(""))
+def kind_from_header_sql(header: str) -> str:
+    h = f"coalesce({header}, '')"
 
-    def has(needles: tuple[str, ...]) -> Column:
-        return cells.contains_any(h, needles)
+    def has(needles: tuple[str, ...]) -> str:
+        return cells.contains_any_sql(h, needles)
 
     retention = (
-        F.when(has(config.HEADER_RET_PLAY), F.lit("ret_play"))
-        .when(has(config.HEADER_RET_FPAY_FIRST) & has(config.HEADER_RET_FPAY_PAY), F.lit("ret_fpay"))
-        .when(has(config.HEADER_RET_LOGIN), F.lit("ret_login"))
-        .otherwise(F.lit("ret_register"))
+        f"CASE WHEN {has(config.HEADER_RET_PLAY)} THEN 'ret_play' "
+        f"WHEN {has(config.HEADER_RET_FPAY_FIRST)} AND {has(config.HEADER_RET_FPAY_PAY)} THEN 'ret_fpay' "
+        f"WHEN {has(config.HEADER_RET_LOGIN)} THEN 'ret_login' ELSE 'ret_register' END"
     )
     return (
-        F.when(header.isNull(), F.lit(None).cast("string"))
-        .when(has(config.HEADER_AGENT_KEYS) & has(config.HEADER_AGENT_MEASURES), F.lit("agent"))
-        .when(has(config.HEADER_FPLTV), F.lit("fpltv"))
-        .when(has(config.HEADER_PLATFORM_LTV), F.lit("platform"))
-        .when(has(config.HEADER_RETENTION), retention)
-        .when(has(config.HEADER_COST), F.lit("cost"))
-        .when(has(config.HEADER_DAILY), F.lit("daily"))
+        f"CASE WHEN {header} IS NULL THEN CAST(NULL AS STRING) "
+        f"WHEN {has(config.HEADER_AGENT_KEYS)} AND {has(config.HEADER_AGENT_MEASURES)} THEN 'agent' "
+        f"WHEN {has(config.HEADER_FPLTV)} THEN 'fpltv' "
+        f"WHEN {has(config.HEADER_PLATFORM_LTV)} THEN 'platform' "
+        f"WHEN {has(config.HEADER_RETENTION)} THEN {retention} "
+        f"WHEN {has(config.HEADER_COST)} THEN 'cost' "
+        f"WHEN {has(config.HEADER_DAILY)} THEN 'daily' END"
     )
 
 
+def kind_sql(path: str, header: str) -> str:
+    return f"coalesce({kind_from_name_sql(file_name_sql(path))}, {kind_from_header_sql(header)})"
+
+
 def classify_exports(export_files: DataFrame) -> DataFrame:
     """Per catalog file: its source kind from the name, else from the header."""
-    by_name = kind_from_name(_file_name(F.col("path")))
-    by_header = kind_from_header(F.col("header"))
-    return export_files.where(is_data_file(F.col("path"))).select(
+    by_name = kind_from_name_sql(file_name_sql("path"))
+    by_header = kind_from_header_sql("header")
+    return export_files.where(is_data_file("path")).select(
         "file_id",
-        F.coalesce(by_name, by_header).alias("kind"),
-        (by_name.isNull() & by_header.isNotNull()).alias("by_header"),
+        F.expr(f"coalesce({by_name}, {by_header})").alias("kind"),
+        F.expr(f"({by_name}) IS NULL AND ({by_header}) IS NOT NULL").alias("by_header"),
     )
 
 
 def resolve_aliases(export_files: DataFrame) -> DataFrame:
     """Per file with a header: which header name holds the date, agent name, agent id and platform."""
-    names = cells.header_names(F.col("header"))
     targets = {
         "date_column": "report_date",
         "name_column": "agent_name",
         "id_column": "agent_id",
         "platform_column": "platform",
     }
-    return export_files.where(F.col("header").isNotNull()).select(
-        "file_id", *[cells.resolve_alias(names, config.KEY_ALIASES[t]).alias(out) for out, t in targets.items()]
+    named = export_files.where(F.col("header").isNotNull()).select("file_id", cells.header_names("header").alias("names"))
+    return named.select(
+        "file_id", *[cells.resolve_alias("names", config.KEY_ALIASES[t]).alias(out) for out, t in targets.items()]
     )
 
 
 def file_info(export_files: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """One row per delivered file with everything the row standardisers need.
 
-    Columns: file_id, in_catalog, file_name, platform (from the name), region,
-    fx_rate, kind, header_names. Files outside the catalog get no metadata and
-    no kind, and the default exchange rate.
+    Columns: file_id, in_catalog, file_name, file_platform and file_date (from
+    the name), region, fx_rate, kind, header_names. Files outside the catalog
+    get no metadata and no kind, and the default exchange rate.
     """
-    in_catalog = is_data_file(F.col("path"))
-    file_name = _file_name(F.col("path"))
-    meta = name_metadata(file_name)
-    kind = F.coalesce(kind_from_name(file_name), kind_from_header(F.col("header")))
-    region = F.when(in_catalog, meta["region"])
-    return export_files.select(
+    meta = name_metadata_sql("file_name")
+    base = export_files.select(
         "file_id",
-        in_catalog.alias("in_catalog"),
-        file_name.alias("file_name"),
-        F.when(in_catalog, meta["platform"]).alias("file_platform"),
-        F.when(in_catalog, meta["file_date"]).alias("file_date"),
-        region.alias("region"),
-        fx_rate_expr(region, fx_rates).alias("fx_rate"),
-        F.when(in_catalog, kind).alias("kind"),
-        F.coalesce(cells.header_names(F.col("header")), F.array().cast("array<string>")).alias("header_names"),
+        "header",
+        F.expr(is_data_file_sql("path")).alias("in_catalog"),
+        F.expr(file_name_sql("path")).alias("file_name"),
+        F.expr(kind_sql("path", "header")).alias("_kind"),
+    )
+    return base.select(
+        "file_id",
+        "in_catalog",
+        "file_name",
+        F.expr(f"CASE WHEN in_catalog THEN {meta['platform']} END").alias("file_platform"),
+        F.expr(f"CASE WHEN in_catalog THEN {meta['file_date']} END").alias("file_date"),
+        F.expr(f"CASE WHEN in_catalog THEN {meta['region']} END").alias("region"),
+        F.expr(fx_rate_sql(f"CASE WHEN in_catalog THEN {meta['region']} END", fx_rates)).alias("fx_rate"),
+        F.expr("CASE WHEN in_catalog THEN _kind END").alias("kind"),
+        F.expr(f"coalesce({cells.header_names_sql('header')}, CAST(array() AS ARRAY<STRING>))").alias("header_names"),
     )
 
 
-def _sanitize(c: Column) -> Column:
-    return F.regexp_replace(c, r"[^A-Za-z0-9\u4e00-\u9fff\-_.]", "_")
+def _sanitize_sql(e: str) -> str:
+    return f"regexp_replace({e}, {rx(r'[^A-Za-z0-9一-鿿\-_.]')}, '_')"
 
 
 def export_versions(export_files: DataFrame) -> DataFrame:
     """Group re-delivered exports by identity; version 1 is the newest delivery."""
-    cat = export_files.where(is_data_file(F.col("path"))).withColumn("file_name", _file_name(F.col("path")))
-    meta = name_metadata(F.col("file_name"))
-    named = F.concat_ws(
-        "-",
-        F.coalesce(meta["product"], F.lit("")),
-        meta["platform"],
-        F.coalesce(meta["region"], F.lit("")),
-        F.coalesce(meta["department"], F.lit("")),
-        F.coalesce(meta["export_type"], F.lit("")),
-        F.coalesce(F.date_format(meta["file_date"], "yyyy-MM-dd"), F.lit("")),
+    cat = export_files.where(is_data_file("path")).withColumn("file_name", F.expr(file_name_sql("path")))
+    m = name_metadata_sql("file_name")
+    named = (
+        f"concat_ws('-', coalesce({m['product']}, ''), {m['platform']}, coalesce({m['region']}, ''), "
+        f"coalesce({m['department']}, ''), coalesce({m['export_type']}, ''), "
+        f"coalesce(date_format({m['file_date']}, 'yyyy-MM-dd'), ''))"
     )
-    by_path = F.regexp_replace(F.col("path"), r" \(\d+\)(\.[^./]*)$", "$1")
-    identity = F.when(meta["platform"].isNotNull(), _sanitize(named)).otherwise(by_path)
+    by_path = f"regexp_replace(path, {rx(r' \(\d+\)(\.[^./]*)$')}, '$1')"
+    identity = f"CASE WHEN ({m['platform']}) IS NOT NULL THEN {_sanitize_sql(named)} ELSE {by_path} END"
     w = Window.partitionBy("identity").orderBy(F.col("modified_at").desc(), F.col("file_id").desc())
     return (
-        cat.select("file_id", "modified_at", identity.alias("identity"))
+        cat.select("file_id", "modified_at", F.expr(identity).alias("identity"))
         .withColumn("version", F.row_number().over(w).cast("int"))
         .withColumn("deliveries", F.count("*").over(Window.partitionBy("identity")))
         .select("file_id", "identity", "version", (F.col("version") == 1).alias("is_current"), "deliveries")
     )
 
 
-def name_dates(file_name: Column, pattern: str = _NAME_DATES) -> Column:
+def name_dates_sql(file_name: str, pattern: str = _NAME_DATES) -> str:
     """The real dates found in a file name, in order of appearance."""
-    found = F.regexp_extract_all(file_name, F.lit(pattern), 1)
-    return F.filter(F.transform(found, lambda x: cells.parse_iso_date(x)), lambda d: d.isNotNull())
+    found = f"regexp_extract_all({file_name}, {rx(pattern)}, 1)"
+    return f"filter(transform({found}, x -> {cells.parse_iso_date_sql('x')}), d -> d IS NOT NULL)"
 
 
-def last_name_date(file_name: Column) -> Column:
-    """The last yyyy-MM-dd or yyyyMMdd date in a file name that is a real date."""
-    dates = name_dates(file_name, _NAME_DATES_PLAIN)
-    return F.get(dates, F.size(dates) - 1)
+def last_name_date_sql(file_name: str, pattern: str = _NAME_DATES_PLAIN) -> str:
+    """The last real date of the pattern in a file name, or null."""
+    dates = name_dates_sql(file_name, pattern)
+    return f"get({dates}, size({dates}) - 1)"
 
 
 def files_covering_date(export_files: DataFrame, target_date: _dt.date) -> DataFrame:
     """Catalog files whose name covers ``target_date``: a range around it, that day, or no date."""
-    d = F.lit(target_date)
-    cat = file_catalog(export_files).withColumn("dates", name_dates(F.col("file_name")))
-    a, b = F.get(F.col("dates"), 0), F.get(F.col("dates"), 1)
-    n = F.size("dates")
+    d = f"DATE'{target_date.isoformat()}'"
+    cat = file_catalog(export_files).withColumn("dates", F.expr(name_dates_sql("file_name")))
     reason = (
-        F.when((n >= 2) & (d >= F.least(a, b)) & (d <= F.greatest(a, b)), F.lit("range"))
-        .when(n >= 2, F.lit(None))
-        .when((n == 1) & (a == d), F.lit("date"))
-        .when(n == 0, F.lit("undated"))
+        f"CASE WHEN size(dates) >= 2 AND {d} BETWEEN least(dates[0], dates[1]) AND greatest(dates[0], dates[1]) THEN 'range' "
+        f"WHEN size(dates) >= 2 THEN NULL "
+        f"WHEN size(dates) = 1 AND dates[0] = {d} THEN 'date' "
+        f"WHEN size(dates) = 0 THEN 'undated' END"
     )
-    return cat.select("file_id", "path", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return cat.select("file_id", "path", F.expr(reason).alias("reason")).where(F.col("reason").isNotNull())
 
 
 def file_business_date(
@@ -258,17 +260,17 @@ def file_business_date(
     dates = content(agent_report_rows, "agent").unionByName(content(retention_rows, "retention")).unionByName(
         content(fpltv_rows, "fpltv")
     )
-    table_of_kind = F.when(F.col("kind") == "agent", "agent").when(F.col("kind") == "fpltv", "fpltv").otherwise("retention")
-    cat = cat.withColumn("table", table_of_kind).join(dates, ["file_id", "table"], "left")
-    name_date = last_name_date(F.col("file_name"))
-    is_agent = F.col("kind") == "agent"
-    first = F.when(is_agent, name_date).otherwise(F.col("content_date"))
-    second = F.when(is_agent, F.col("content_date")).otherwise(name_date)
+    table_of_kind = F.expr("CASE kind WHEN 'agent' THEN 'agent' WHEN 'fpltv' THEN 'fpltv' ELSE 'retention' END")
+    cat = cat.withColumn("table", table_of_kind).join(dates, ["file_id", "table"], "left").withColumn(
+        "name_date", F.expr(last_name_date_sql("file_name"))
+    )
+    run_day = f"DATE'{run_date.isoformat()}'"
+    first = "CASE WHEN kind = 'agent' THEN name_date ELSE content_date END"
+    second = "CASE WHEN kind = 'agent' THEN content_date ELSE name_date END"
     source = (
-        F.when(first.isNotNull(), F.when(is_agent, "name").otherwise("content"))
-        .when(second.isNotNull(), F.when(is_agent, "content").otherwise("name"))
-        .otherwise("default")
+        f"CASE WHEN ({first}) IS NOT NULL THEN (CASE WHEN kind = 'agent' THEN 'name' ELSE 'content' END) "
+        f"WHEN ({second}) IS NOT NULL THEN (CASE WHEN kind = 'agent' THEN 'content' ELSE 'name' END) ELSE 'default' END"
     )
-    day = F.coalesce(first, second, F.date_sub(F.lit(run_date), 1))
-    day = F.when(F.col("kind") == "fpltv", F.date_sub(day, 1)).otherwise(day)
-    return cat.select("file_id", "kind", day.alias("business_date"), source.alias("source"))
+    day = f"coalesce({first}, {second}, date_sub({run_day}, 1))"
+    day = f"CASE WHEN kind = 'fpltv' THEN date_sub({day}, 1) ELSE {day} END"
+    return cat.select("file_id", "kind", F.expr(day).alias("business_date"), F.expr(source).alias("source"))

@@ -61,7 +61,31 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def _parallelism(spark: SparkSession) -> int:
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def spread_small_scan(df: DataFrame, min_partitions: int) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Parsing text cells is CPU-bound; a table landed as one small file would
+    otherwise be parsed by a single task. A scan that already has enough
+    splits (any large table) is returned as it is, so no shuffle is added
+    where the data is big.
+    """
+    if df.rdd.getNumPartitions() >= min_partitions:
+        return df
+    return df.repartition(min_partitions)
+
+
 def load_tables(spark: SparkSession, source_dir: str) -> ExportTables:
     """Open every table of a landing folder (``<source_dir>/<name>.parquet``) lazily."""
     names = [f.name for f in fields(ExportTables)]
-    return ExportTables(**{n: spark.read.parquet(table_path(source_dir, n)) for n in names})
+    tables = {n: spark.read.parquet(table_path(source_dir, n)) for n in names}
+    cores = _parallelism(spark)
+    for n in ROW_TABLES:
+        tables[n] = spread_small_scan(tables[n], cores)
+    return ExportTables(**tables)

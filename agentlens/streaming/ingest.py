@@ -64,10 +64,10 @@ def delivery_stream(spark: SparkSession, deliveries_dir: str, pattern: str, sche
 
 def admitted_files(batch: DataFrame) -> DataFrame:
     """Catalog files of a batch of deliveries, partial downloads excluded, with their kind."""
-    name = F.substring_index(F.col("path"), "/", -1)
-    kind = F.coalesce(catalog.kind_from_name(name), catalog.kind_from_header(F.col("header")))
-    return batch.where(catalog.is_data_file(F.col("path")) & ~name.rlike(_PARTIAL)).select(
-        "file_id", "path", "modified_at", kind.alias("admitted_kind")
+    name = catalog.file_name_sql("path")
+    keep = f"{catalog.is_data_file_sql('path')} AND NOT ({name} RLIKE {cells.rx(_PARTIAL)})"
+    return batch.where(F.expr(keep)).select(
+        "file_id", "path", "modified_at", F.expr(catalog.kind_sql("path", "header")).alias("admitted_kind")
     )
 
 
@@ -138,7 +138,8 @@ def restate_report(
             return
         current = versions.where("is_current").select("file_id")
         cur_tables = tables.with_tables(export_files=delivered.select(*tables.export_files.columns)).only_files(current)
-        rows = report.range_agent_report(ReportPipeline(cur_tables, cfg), start, None)
+        facts = ReportPipeline(cur_tables, cfg).report_facts().materialize(f"{output_dir}/facts/epoch={epoch}")
+        rows = report.range_agent_report(facts, start, None)
         sinks.write_report_days(rows, report_path)
 
     q = (

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from agentlens import config
 from agentlens.functions import cells
@@ -13,7 +12,7 @@ from agentlens.functions import cells
 
 def _eval(spark, fn, values, ddl="s string"):
     df = spark.createDataFrame([(v,) for v in values], ddl)
-    return [r[0] for r in df.select(fn(F.col("s"))).collect()]
+    return [r[0] for r in df.select(fn("s")).collect()]
 
 
 def test_dates(spark):
@@ -59,12 +58,12 @@ def test_id_cells(spark):
 
 def test_channel_tokens(spark):
     df = spark.createDataFrame([("P1-D1 111__KKK_AAA_g1",)], "s string")
-    tok = cells.channel_tokens("s")
+    tok = cells.channel_tokens_sql("s")
     row = df.select(
         *[cells.token(tok, i).alias(f"t{i}") for i in range(7)],
-        cells.decode(cells.token(tok, 2), config.TYPE_CODES).alias("type"),
-        cells.decode(cells.token(tok, 3), config.MEDIA_CODES).alias("media"),
-        cells.decode(cells.token(tok, 4), config.METHOD_CODES).alias("method"),
+        cells.decode(cells.token_sql(tok, 2), config.TYPE_CODES).alias("type"),
+        cells.decode(cells.token_sql(tok, 3), config.MEDIA_CODES).alias("media"),
+        cells.decode(cells.token_sql(tok, 4), config.METHOD_CODES).alias("method"),
     ).first()
     assert [row[f"t{i}"] for i in range(7)] == ["P1", "D1", "111", "KKK", "AAA", "g1", ""]
     assert (row["type"], row["media"], row["method"]) == ("投放", "FB", "H5")
@@ -78,7 +77,7 @@ def test_ratio_and_rounding(spark):
 
 def test_header_aliases(spark):
     df = spark.createDataFrame([("日期 , AGENT_ID,platform,渠道",), ("Date,agent_id",)], "h string")
-    names = cells.header_names(F.col("h"))
+    names = cells.header_names_sql("h")
     got = df.select(
         cells.resolve_alias(names, config.KEY_ALIASES["report_date"]).alias("d"),
         cells.resolve_alias(names, config.KEY_ALIASES["agent_id"]).alias("i"),
