@@ -224,9 +224,9 @@ def files_covering_date(export_files: DataFrame, target_date: _dt.date) -> DataF
     d = f"DATE'{target_date.isoformat()}'"
     cat = file_catalog(export_files).withColumn("dates", F.expr(name_dates_sql("file_name")))
     reason = (
-        f"CASE WHEN size(dates) >= 2 AND {d} BETWEEN least(dates[0], dates[1]) AND greatest(dates[0], dates[1]) THEN 'range' "
+        f"CASE WHEN size(dates) >= 2 AND {d} BETWEEN least(get(dates, 0), get(dates, 1)) AND greatest(get(dates, 0), get(dates, 1)) THEN 'range' "
         f"WHEN size(dates) >= 2 THEN NULL "
-        f"WHEN size(dates) = 1 AND dates[0] = {d} THEN 'date' "
+        f"WHEN size(dates) = 1 AND get(dates, 0) = {d} THEN 'date' "
         f"WHEN size(dates) = 0 THEN 'undated' END"
     )
     return cat.select("file_id", "path", F.expr(reason).alias("reason")).where(F.col("reason").isNotNull())
