@@ -39,7 +39,7 @@ def _facts(
 ) -> ReportFacts:
     """The report's key-grain facts, written once under the run folder and read back."""
     out = output_dir or sinks.run_dir(spark, job)
-    return _pipeline(spark, source_dir, cfg).report_facts().materialize(f"{out}/facts")
+    return _pipeline(spark, source_dir, cfg).store_name_map(out).report_facts().materialize(f"{out}/facts")
 
 
 # File catalog -----------------------------------------------------------------
@@ -260,8 +260,8 @@ def row_rejects(spark: SparkSession, source_dir: str, output_dir: str | None = N
 
 def export_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the ten standard source tables and the rejects table; return one row per written table."""
-    p = _pipeline(spark, source_dir)
     out = output_dir or sinks.run_dir(spark, "export_ingest")
+    p = _pipeline(spark, source_dir).store_name_map(out)
     written = {
         "std_ops": p.std_ops.select(*STD_COLUMNS["std_ops"]),
         "std_agent": p.std_agent.select(*STD_COLUMNS["std_agent"]),
@@ -488,8 +488,8 @@ def daily_agent_report(
 
     Only the report day's partition of ``<output_dir>/report`` is replaced.
     """
-    p = _pipeline(spark, source_dir, cfg)
     out = output_dir or sinks.run_dir(spark, "daily_agent_report")
+    p = _pipeline(spark, source_dir, cfg).store_name_map(out)
     sinks.write_table(p.rejects, f"{out}/rejects")
     f = p.report_facts().materialize(f"{out}/facts")
     day = f.report_day(requested)

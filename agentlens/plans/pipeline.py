@@ -49,6 +49,18 @@ class ReportPipeline:
     def name_map(self) -> DataFrame:
         return standardize.name_to_id(self.std_ops)
 
+    def store_name_map(self, folder: str) -> "ReportPipeline":
+        """Write the learned name map once under ``folder`` and use the stored copy from here on.
+
+        Agent lines, daily lines and the rejects all resolve names through the
+        map; without this each of them would re-read and re-aggregate the
+        betting lines. Call it before any of those stages is first used.
+        """
+        path = f"{folder.rstrip('/')}/name_map"
+        self.name_map.write.mode("overwrite").parquet(path)
+        self.__dict__["name_map"] = self.spark.read.parquet(path)
+        return self
+
     @cached_property
     def std_agent(self) -> DataFrame:
         return standardize.std_agent_rows(self.tables.agent_report_rows, self.files, self.name_map, self.tables.dept_lookup)
