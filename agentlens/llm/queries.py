@@ -8,7 +8,18 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agentlens.llm import decontaminate, exact_duplicates, language, mixing, sharding, simhash, token_store
+from agentlens.llm import (
+    decontaminate,
+    exact_duplicates,
+    language,
+    line_duplicates,
+    mixing,
+    personal_data,
+    secret_scan,
+    sharding,
+    simhash,
+    token_store,
+)
 
 SHARDS = 8
 END_ID = 2
@@ -63,6 +74,31 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", taken)
 
 
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds credentials."""
+    found = table(spark, folder, "documents").select("doc_id", secret_scan.secret_spans()("text").alias("spans"))
+    kinds = ("assign", "access", "hex")
+    return found.select("doc_id", *span_digest(kinds, F.filter("spans", lambda x: x["kind"].isin(*kinds))))
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data."""
+    found = table(spark, folder, "documents").select("doc_id", personal_data.personal_spans()("text").alias("spans"))
+    return found.select("doc_id", *span_digest(personal_data.KINDS, F.filter("spans", lambda x: x["strict"])))
+
+
+def span_digest(kinds: tuple[str, ...], base: Column) -> list[Column]:
+    """The number of `base` spans of each kind, their digest, and all `spans` as text."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda x: x["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return [*map(count, kinds), F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")]
+
+
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as token ids and read it back: place, length and checksum of each document."""
     return stored_tokens(table(spark, folder, "documents"))
@@ -94,6 +130,11 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """For each line of each document, the line that stays for it."""
+    return line_duplicates.duplicate_lines(table(spark, folder, "documents"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """A new folder inside the session's checkpoint folder, which all executors see."""
     folder = spark.sparkContext.getCheckpointDir()
