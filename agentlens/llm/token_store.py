@@ -17,6 +17,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Callable, Iterator
 from functools import cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from tokenizers import Tokenizer
 BLOCK_IDS = 1 << 22
 MARK_EVERY = 256
 #: Distinct words whose ids a worker remembers.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 400_000
 
 STORE = """part int, before bigint, doc_ids array<bigint>, n_ids bigint, id_bytes int, ids binary,
     low_bits int, low binary, high binary, marks binary"""
@@ -131,26 +132,47 @@ def _low(packed: bytes, width: int, rows: np.ndarray) -> np.ndarray:
     return (bits.astype(np.int64) << np.arange(width)).sum(axis=1)
 
 
+class _Letters(dict):
+    """How the tokenizer writes single letters for its model; empty for those that it takes apart."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+
+    def pieces(self, text: str) -> list[str]:
+        return [x for x, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(text))]
+
+    def __missing__(self, letter: str) -> str:
+        pieces = self.pieces(letter)
+        self[letter] = found = pieces[0] if len(pieces) == 1 else ""
+        return found
+
+
 class _WordIds(dict):
     """The ids of words, 4 bytes each, encoded when they are first asked for."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
-        pieces = getattr(tokenizer.pre_tokenizer, "pre_tokenize_str", lambda _: None)(tokenizer.normalizer.normalize_str("Ab,"))
-        #: Whether letters are just put in lower case and parted from a comma; then they can go to the model at once.
-        self.plain = pieces is not None and [x for x, _ in pieces] == ["ab", ","]
+        self.tokenizer, self.letters = tokenizer, _Letters(tokenizer)
+        #: Whether a word of letters is written letter by letter and parted from a comma; then it can go to the model at once.
+        self.plain = self.letters.pieces("Abc,") == ["abc", ","]
 
     def __missing__(self, word: str) -> bytes:
-        if self.plain and word.isascii() and word.isalpha():
-            ids = [x.id for x in self.tokenizer.model.tokenize(word.lower())]
-        elif self.plain and word.isascii() and word[-1:] in (",", ".") and word[:-1].isalpha():
-            return self[word[:-1]] + self[word[-1]]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        core = word[:-1] if word[-1:] in (",", ".") else word
+        if self.plain and core.isalpha() and is_normalized("NFC", core):
+            written = [core.lower()] if core.isascii() else list(map(self.letters.__getitem__, core))
+            if all(written):
+                found = _packed([x.id for x in self.tokenizer.model.tokenize("".join(written))])
+                return self._keep(word, found if core is word else found + self[word[-1]])
+        return self._keep(word, _packed(self.tokenizer.encode(word, add_special_tokens=False).ids))
+
+    def _keep(self, word: str, ids: bytes) -> bytes:
         if len(self) >= KNOWN_WORDS:
             self.clear()
-        self[word] = found = struct.pack(f"<{len(ids)}I", *ids)
-        return found
+        self[word] = ids
+        return ids
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @cache
