@@ -58,7 +58,7 @@ def personal_spans():
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """Put `[kind]` in the place of personal data in `text`. Other columns stay, and so does a null text."""
-    return docs.withColumn("text", mask_spans()("text", personal_spans()("text").cast(SPANS)))
+    return docs.withColumn("text", mask_spans()("text", personal_spans()("text")))
 
 
 def valid(kind: str, text: str) -> bool:

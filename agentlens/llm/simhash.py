@@ -89,8 +89,8 @@ def linked_fingerprints(nodes: DataFrame, max_distance: int) -> DataFrame:
 
     Two fingerprints that differ in k bits agree wholly in one of k + 1 blocks of bits. So there are k + 1
     tries, each with another block on top, where the join allows no error. Below each value of that block, a
-    task walks the rest of the trie in pairs of nodes. It returns a spanning forest of the links that it
-    finds, so a dense cluster of n fingerprints costs n rows, not n squared.
+    task walks the rest of the trie in pairs of nodes. It returns each fingerprint with the smallest that it can
+    reach there, so a dense cluster of n fingerprints costs n rows, not n squared.
     """
     blocks = max_distance + 1
     size = BITS // blocks
