@@ -219,3 +219,11 @@ def kpi_columns(wide: DataFrame, cfg: config.ReportConfig) -> DataFrame:
         "non_primary_per_depositor": ratio("non_primary", "depositors"),
     }
     return w.select("*", *[F.expr(sql).alias(k) for k, sql in second.items()])
+
+
+def attach_platform_ltv(spine: DataFrame, means: DataFrame) -> DataFrame:
+    """Every key of the spine with the mean LTV of its day and platform, null where there is none."""
+    named = [F.col(f"ltv_d{n}").alias(f"platform_ltv_d{n}") for n in config.PLATFORM_LTV_AGES]
+    keys = spine.select(*config.REPORT_KEY)
+    means = means.select("report_date", "platform", *named)
+    return keys.join(means, ["report_date", "platform"], "left").select(*config.REPORT_KEY, *[f"platform_ltv_d{n}" for n in config.PLATFORM_LTV_AGES])

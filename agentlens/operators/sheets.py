@@ -11,10 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from agentlens.functions import cells
-
-# How deep nested cells are unwrapped.
-MAX_NESTING = 10
 
 
 def merge_duplicate_columns(df: DataFrame) -> DataFrame:
@@ -35,30 +31,16 @@ def merge_duplicate_columns(df: DataFrame) -> DataFrame:
     return positional.select(*[F.coalesce(*[F.col(f"_c{i}") for i in groups[n]]).alias(n) for n in order])
 
 
-def header_layout(export_files: DataFrame) -> DataFrame:
-    """Per file and distinct header name: where it occurs and whether same-named columns were merged."""
-    names = cells.header_names("header")
-    exploded = export_files.where(F.col("header").isNotNull()).select("file_id", F.posexplode(names).alias("pos", "column_name"))
-    return (
-        exploded.groupBy("file_id", "column_name")
-        .agg(F.min("pos").alias("position"), F.array_sort(F.collect_list("pos")).alias("source_positions"))
-        .withColumn("merged", F.size("source_positions") > 1)
-        .select("file_id", "position", "column_name", "source_positions", "merged")
-    )
-
-
-def _first_scalar(c: Column, dtype: T.DataType, depth: int = 0) -> tuple[Column, T.DataType]:
-    if depth >= MAX_NESTING:
-        return c, dtype
+def _first_scalar(c: Column, dtype: T.DataType) -> tuple[Column, T.DataType]:
     if isinstance(dtype, T.ArrayType):
-        return _first_scalar(F.get(F.filter(c, lambda x: x.isNotNull()), 0), dtype.elementType, depth + 1)
+        return _first_scalar(F.get(F.filter(c, lambda x: x.isNotNull()), 0), dtype.elementType)
     if isinstance(dtype, T.MapType):
-        return _first_scalar(F.get(F.map_values(c), 0), dtype.valueType, depth + 1)
+        return _first_scalar(F.get(F.map_values(c), 0), dtype.valueType)
     if isinstance(dtype, T.StructType):
         if not dtype.fields:
             return F.lit(None), T.NullType()
         f = dtype.fields[0]
-        return _first_scalar(c.getField(f.name), f.dataType, depth + 1)
+        return _first_scalar(c.getField(f.name), f.dataType)
     return c, dtype
 
 

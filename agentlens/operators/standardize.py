@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from agentlens import config
 from agentlens.functions import cells
 from agentlens.functions.cells import lit
-from agentlens.functions.lookups import checked_broadcast
 
 SOURCE_ORDER = ("file_id", "line_no", "row_id")
 
@@ -66,13 +65,23 @@ def name_to_id(std_ops: DataFrame) -> DataFrame:
     )
 
 
+def _with_learned_id(rows: DataFrame, name_map: DataFrame) -> DataFrame:
+    """Add ``cell_id``, the id in a line's own cell, and ``mapped_id``, learned from its name where the cell has none.
+
+    Only lines without an id of their own are joined by name, so the lines of a
+    busy agent don't all meet at its names.
+    """
+    rows = rows.withColumn("cell_id", _e(cells.id_cell_sql("agent_id_text")))
+    own = rows.where("cell_id IS NOT NULL").withColumn("mapped_id", F.lit(None).cast("bigint"))
+    learned = name_map.select("clean_name", F.col("agent_id").alias("mapped_id"))
+    return own.unionByName(rows.where("cell_id IS NULL").join(learned, "clean_name", "left"))
+
+
 def std_agent_rows(agent_rows: DataFrame, files: DataFrame, name_map: DataFrame, dept_lookup: DataFrame) -> DataFrame:
     """Agent report lines with a date and an agent id, platform, department and converted amounts."""
     rows = _with_file(agent_rows, files, "file_platform", "fx_rate", "header_names")
-    rows = rows.withColumn("clean_name", _e(_clean_or_null_sql("channel_name")))
-    mapped = name_map.select(F.col("clean_name"), F.col("agent_id").alias("mapped_id"))
-    rows = rows.join(mapped, "clean_name", "left")
-    agent_id = f"coalesce({cells.id_cell_sql('agent_id_text')}, mapped_id, {cells.stable_id_sql('clean_name')})"
+    rows = _with_learned_id(rows.withColumn("clean_name", _e(_clean_or_null_sql("channel_name"))), name_map)
+    agent_id = f"coalesce(cell_id, mapped_id, {cells.stable_id_sql('clean_name')})"
     platform = f"coalesce(file_platform, CASE WHEN clean_name IS NOT NULL THEN {cells.token_sql(cells.channel_tokens_sql('clean_name'), 0)} END)"
     rows = rows.select(
         "*",
@@ -80,9 +89,7 @@ def std_agent_rows(agent_rows: DataFrame, files: DataFrame, name_map: DataFrame,
         _e(agent_id).alias("agent_id"),
         _e(platform).alias("platform"),
     ).where(F.col("report_date").isNotNull() & F.col("agent_id").isNotNull())
-    dept = checked_broadcast(
-        dept_lookup.select(F.col("platform_key").alias("platform"), F.col("department").alias("lookup_department"))
-    )
+    dept = dept_lookup.select(F.col("platform_key").alias("platform"), F.col("department").alias("lookup_department"))
     rows = rows.join(dept, "platform", "left")
     fx = f"coalesce(fx_rate, CAST({config.DEFAULT_FX_RATE!r} AS DOUBLE))"
     return rows.select(
@@ -229,8 +236,8 @@ def row_rejects(tables: dict[str, DataFrame], files: DataFrame, name_map: DataFr
         )
 
     agent = tables["agent_report_rows"].withColumn("clean_name", _e(_clean_or_null_sql("channel_name")))
-    agent = agent.join(name_map.select("clean_name", F.col("agent_id").alias("mapped_id")), "clean_name", "left")
-    no_id = f"coalesce({cells.id_cell_sql('agent_id_text')}, mapped_id, {cells.stable_id_sql('clean_name')}) IS NULL"
+    # A line with any clean name gets an id at last from its hash, so the learned names make no difference here.
+    no_id = f"coalesce({cells.id_cell_sql('agent_id_text')}, {cells.stable_id_sql('clean_name')}) IS NULL"
     retention = _with_file(tables["retention_rows"], files, "kind")
     kinds = ", ".join(lit(k) for k in config.RETENTION_KINDS)
     parts = [

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from agentlens import config
 from agentlens.functions import cells
-from agentlens.operators import cohorts, facts, kpis, manifest, quality, sheets, spine
+from agentlens.operators import cohorts, facts, kpis, manifest, platforms, quality, spine
 from agentlens.plans import report
 from agentlens.plans.pipeline import ReportFacts, ReportPipeline
 from agentlens.sources import catalog, sinks
-from agentlens.sources.tables import ExportTables, load_tables
+from agentlens.sources.tables import ExportTables, load_tables, table_path
 
 KEY = list(config.REPORT_KEY)
 DEFAULT_RUN_DATE = _dt.date(2025, 10, 31)
@@ -100,11 +100,6 @@ def usable_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.usable_sources(t.export_files, t.retention_rows, t.fx_rates)
 
 
-def merge_duplicate_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each file's header after same-named columns are collapsed: position, name, merged sources."""
-    return sheets.header_layout(_tables(spark, source_dir).export_files)
-
-
 # Cell parsing -----------------------------------------------------------------
 
 
@@ -324,6 +319,30 @@ def platform_ltv_mean(spark: SparkSession, source_dir: str) -> DataFrame:
     return _pipeline(spark, source_dir).platform_ltv_mean
 
 
+def platform_ltv_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The platform's mean LTV beside every report key of that day and platform; null where there is none."""
+    p = _pipeline(spark, source_dir)
+    return kpis.attach_platform_ltv(p.spine, p.platform_ltv_mean)
+
+
+def platform_daily_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each platform's day in one row: users, money, advertising cost and platform LTV."""
+    p = _pipeline(spark, source_dir)
+    return platforms.platform_daily_report(p.agent_daily, p.std_cost, p.std_platform_ltv)
+
+
+def redelivery_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The agent figures that each re-delivered agent report changed."""
+    p = _pipeline(spark, source_dir)
+    return platforms.redelivery_changes(catalog.export_versions(p.tables.export_files), p.files, p.std_agent)
+
+
+def cohort_payback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """After how many days each agent's first-pay cohort has earned back its advertising cost."""
+    f = _facts(spark, source_dir, job="cohort_payback")
+    return platforms.cohort_payback(agent_cost_join(spark, source_dir), report.report_kpis(f), _pipeline(spark, source_dir).std_fpltv)
+
+
 def cohort_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """One first-pay LTV row per cohort day, platform and agent."""
     return _pipeline(spark, source_dir).cohort_dedup
@@ -495,7 +514,7 @@ def daily_agent_report(
     day = f.report_day(requested)
     if day is None:
         return report.empty_report(spark)
-    sinks.write_report_days(report.range_agent_report(f, day, day), f"{out}/report")
+    sinks.write_report_days(report.range_agent_report(f, day, day), f"{out}/report", day, day)
     written = sinks.read_report(spark, f"{out}/report", day, day)
     sinks.write_table(quality.column_profile(written), f"{out}/profile/report_date={day.isoformat()}")
     return written
@@ -514,10 +533,16 @@ def range_agent_report(
         return report.empty_report(spark)
     out = output_dir or sinks.run_dir(spark, "range_agent_report")
     f = _facts(spark, source_dir, cfg, output_dir=out)
-    sinks.write_report_days(report.range_agent_report(f, start, end), f"{out}/report")
+    sinks.write_report_days(report.range_agent_report(f, start, end), f"{out}/report", start, end)
     return sinks.read_report(spark, f"{out}/report", start, end)
 
 
+def report_sheet(spark: SparkSession, source_dir: str, requested: _dt.date | None = None) -> DataFrame:
+    """The daily report as it is handed out: sorted by platform and agent, under the sheet's own headers."""
+    rows = report.daily_agent_report(_facts(spark, source_dir, job="report_sheet"), requested)
+    return report.with_sheet_headers(rows.orderBy(*KEY))
+
+
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-column profile of the finished daily report."""
     return quality.column_profile(report.daily_agent_report(_facts(spark, source_dir, job="column_profile")))
@@ -580,7 +605,7 @@ def incremental_file_ingest(spark: SparkSession, source_dir: str, output_dir: st
 
     out = output_dir or sinks.run_dir(spark, "incremental_file_ingest")
     schema = _tables(spark, source_dir).export_files.schema
-    return ingest.incremental_file_ingest(spark, source_dir, "export_files*.parquet", schema, out)
+    return ingest.incremental_file_ingest(spark, table_path(source_dir, "export_files"), schema, out)
 
 
 def restate_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

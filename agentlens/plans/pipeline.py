@@ -206,7 +206,7 @@ class ReportFacts:
     def resolve_report_date(self, requested=None) -> DataFrame:
         """One row: the report date and whether it replaces a requested day no source has."""
         dates = self.source_dates()
-        if requested is None:
+        if requested in (None, "latest"):
             agg = dates.agg(F.max(F.when(F.col("is_agent"), F.col("report_date"))).alias("a"), F.max("report_date").alias("m"))
             return agg.select(F.coalesce("a", "m").alias("report_date"), F.lit(False).alias("substituted"))
         req = F.lit(requested).cast("date")

@@ -10,13 +10,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agentlens import config
 from agentlens.functions import cells
 from agentlens.functions.cells import lit, rx
-from agentlens.functions.lookups import bounded_rows
 
 _FILE_COLUMNS = ["file_id", "path", "file_name", "size_bytes", "modified_at"]
 
@@ -56,16 +55,12 @@ def file_catalog(export_files: DataFrame) -> DataFrame:
     return export_files.where(is_data_file("path")).withColumn("file_name", F.expr(file_name_sql("path"))).select(*_FILE_COLUMNS)
 
 
-def fx_rate_sql(region: str, fx_rates: DataFrame, max_rows: int = 1000) -> str:
-    """The rate of the lowest-priority-number region contained in ``region``, else the default.
-
-    The rate table is a small fixed lookup; its size is checked before it is
-    folded into one CASE expression, so no join is needed at all.
-    """
-    rows = bounded_rows(fx_rates.select("region", "rate", "priority").orderBy("priority", "region"), max_rows)
-    branches = " ".join(f"WHEN instr({region}, {lit(r['region'])}) > 0 THEN CAST({float(r['rate'])!r} AS DOUBLE)" for r in rows)
-    default = f"CAST({config.DEFAULT_FX_RATE!r} AS DOUBLE)"
-    return f"CASE {branches} ELSE {default} END" if rows else default
+def with_fx_rate(files: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """Add ``fx_rate``: the rate of the lowest-priority-number region contained in ``region``, else the default."""
+    rates = fx_rates.agg(F.array_sort(F.collect_list(F.struct("priority", "region", "rate")))).scalar()
+    named = F.filter("_rates", lambda x: F.contains(F.col("region"), x["region"]))
+    rate = F.coalesce(F.get(named, F.lit(0))["rate"].cast("double"), F.lit(config.DEFAULT_FX_RATE))
+    return files.withColumn("_rates", rates).withColumn("fx_rate", rate).drop("_rates")
 
 
 def name_metadata_sql(file_name: str) -> dict[str, str]:
@@ -89,11 +84,7 @@ def file_metadata(export_files: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Per catalog file: the metadata its name carries and the exchange rate of its region."""
     meta = name_metadata_sql("file_name")
     cols = ["product", "platform", "region", "department", "export_type", "file_date"]
-    return (
-        file_catalog(export_files)
-        .select("file_id", *[F.expr(meta[c]).alias(c) for c in cols])
-        .withColumn("fx_rate", F.expr(fx_rate_sql("region", fx_rates)))
-    )
+    return with_fx_rate(file_catalog(export_files).select("file_id", *[F.expr(meta[c]).alias(c) for c in cols]), fx_rates)
 
 
 def kind_from_name_sql(file_name: str) -> str:
@@ -170,17 +161,17 @@ def file_info(export_files: DataFrame, fx_rates: DataFrame) -> DataFrame:
         F.expr(file_name_sql("path")).alias("file_name"),
         F.expr(kind_sql("path", "header")).alias("_kind"),
     )
-    return base.select(
+    files = base.select(
         "file_id",
         "in_catalog",
         "file_name",
         F.expr(f"CASE WHEN in_catalog THEN {meta['platform']} END").alias("file_platform"),
         F.expr(f"CASE WHEN in_catalog THEN {meta['file_date']} END").alias("file_date"),
         F.expr(f"CASE WHEN in_catalog THEN {meta['region']} END").alias("region"),
-        F.expr(fx_rate_sql(f"CASE WHEN in_catalog THEN {meta['region']} END", fx_rates)).alias("fx_rate"),
         F.expr("CASE WHEN in_catalog THEN _kind END").alias("kind"),
         F.expr(f"coalesce({cells.header_names_sql('header')}, CAST(array() AS ARRAY<STRING>))").alias("header_names"),
     )
+    return with_fx_rate(files, fx_rates)
 
 
 def _sanitize_sql(e: str) -> str:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +35,29 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/agentlens/{job}/{uuid.uuid4().hex}"
 
 
-def write_report_days(report: DataFrame, path: str) -> None:
-    """Write report rows partitioned by report date, replacing only the days present in ``report``."""
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table with any file is stored at ``path``; a fault of the storage is raised."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
+
+
+def write_report_days(report: DataFrame, path: str, start=None, end=None) -> None:
+    """Replace the stored days of [start, end] (either bound optional) by the rows of ``report``, and no other day.
+
+    A day that is stored but has no rows any more is overwritten with one empty
+    row, which ``read_report`` leaves out.
+    """
+    spark = report.sparkSession
+    if table_exists(spark, path):
+        stored = _days(spark.read.schema(config.report_schema()).parquet(path), start, end).select("report_date").distinct()
+        names = [n for n, _, _ in config.REPORT_COLUMNS]
+        empty = [tuple(r.report_date if n == "report_date" else None for n in names) for r in stored.collect()]  # one per day
+        report = report.unionByName(spark.createDataFrame(empty, config.report_schema()))
     (
         report.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -46,12 +68,16 @@ def write_report_days(report: DataFrame, path: str) -> None:
 
 def read_report(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
     """Read a written report back in the report layout, optionally for [start, end] only."""
-    df = spark.read.schema(config.report_schema()).parquet(path)
+    df = _days(spark.read.schema(config.report_schema()).parquet(path), start, end).where("product IS NOT NULL")
+    return df.select(*[n for n, _, _ in config.REPORT_COLUMNS])
+
+
+def _days(df: DataFrame, start, end) -> DataFrame:
     if start is not None:
         df = df.where(F.col("report_date") >= F.lit(start).cast("date"))
     if end is not None:
         df = df.where(F.col("report_date") <= F.lit(end).cast("date"))
-    return df.select(*[n for n, _, _ in config.REPORT_COLUMNS])
+    return df
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

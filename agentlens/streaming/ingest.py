@@ -15,22 +15,15 @@ from pyspark.sql import functions as F
 
 from agentlens import config
 from agentlens.functions import cells
+from agentlens.operators import standardize
 from agentlens.plans import report
 from agentlens.plans.pipeline import ReportPipeline
 from agentlens.sources import catalog, sinks
-from agentlens.sources.tables import ExportTables, load_tables
+from agentlens.sources.tables import ExportTables, load_tables, table_path
 
 _PARTIAL = r"(?i)\.(crdownload|tmp|download)$"
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
 def _append_new(batch: DataFrame, path: str, epoch: int) -> DataFrame:
     """Store the rows of a batch whose file_id is not stored yet, under ``<path>/epoch=<epoch>``.
 
@@ -40,7 +33,7 @@ def _append_new(batch: DataFrame, path: str, epoch: int) -> DataFrame:
     """
     spark = batch.sparkSession
     new = batch.dropDuplicates(["file_id"])
-    if _table_exists(spark, path):
+    if sinks.table_exists(spark, path):
         before = spark.read.parquet(path).where(F.col("epoch") != epoch).select("file_id")
         new = new.join(before, "file_id", "left_anti")
     target = f"{path}/epoch={epoch}"
@@ -52,14 +45,13 @@ def _stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("epoch")
 
 
-def delivery_stream(spark: SparkSession, deliveries_dir: str, pattern: str, schema) -> DataFrame:
-    """A stream of delivered-file records from Parquet files matching ``pattern`` in ``deliveries_dir``."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(deliveries_dir)
-    )
+def delivery_stream(spark: SparkSession, deliveries: str, schema) -> DataFrame:
+    """A stream of delivered-file records from the Parquet table at ``deliveries``, be it one file or a folder.
+
+    All files that wait are taken in one batch, as each batch recomputes what it touches.
+    """
+    # A path may only name a single file as a pattern, so the last letter is written as a choice of one.
+    return spark.readStream.schema(schema).parquet(f"{deliveries[:-1]}[{deliveries[-1]}]")
 
 
 def admitted_files(batch: DataFrame) -> DataFrame:
@@ -72,7 +64,7 @@ def admitted_files(batch: DataFrame) -> DataFrame:
 
 
 def incremental_file_ingest(
-    spark: SparkSession, deliveries_dir: str, pattern: str, schema, output_dir: str
+    spark: SparkSession, deliveries: str, schema, output_dir: str
 ) -> DataFrame:
     """Admit each newly delivered data file once into ``<output_dir>/catalog``; return the catalog.
 
@@ -85,14 +77,14 @@ def incremental_file_ingest(
         _append_new(admitted_files(batch), target, epoch)
 
     q = (
-        delivery_stream(spark, deliveries_dir, pattern, schema)
+        delivery_stream(spark, deliveries, schema)
         .writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", f"{output_dir}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    if not _table_exists(spark, target):
+    if not sinks.table_exists(spark, target):
         return spark.createDataFrame([], "file_id bigint, path string, modified_at timestamp, admitted_kind string")
     return _stored(spark, target).select("file_id", "path", "modified_at", "admitted_kind")
 
@@ -107,11 +99,24 @@ def _changed_from(tables: ExportTables, file_ids: DataFrame):
     return row["d"] if row else None
 
 
+def _renamed_from(tables: ExportTables, before: DataFrame, after: DataFrame):
+    """The earliest day with a line whose name means another agent id by the files ``after`` than by those ``before``."""
+    old, new = (
+        standardize.name_to_id(standardize.std_ops_rows(tables.ops_rows.join(files, "file_id", "left_semi"))) for files in (before, after)
+    )
+    names = old.select("clean_name", F.col("agent_id").alias("old_id")).join(new, "clean_name", "full")
+    names = names.where(~F.col("old_id").eqNullSafe(F.col("agent_id"))).select("clean_name")
+    rows = tables.agent_report_rows.select("date_text", "channel_name").unionByName(
+        tables.daily_user_rows.select("date_text", "channel_name")
+    )
+    rows = rows.select(cells.parse_date("date_text").alias("d"), cells.clean_name("channel_name").alias("clean_name"))
+    return rows.join(names, "clean_name", "left_semi").agg(F.min("d")).first()[0]
+
+
 def restate_report(
     spark: SparkSession,
     tables: ExportTables,
-    deliveries_dir: str,
-    pattern: str,
+    deliveries: str,
     output_dir: str,
     cfg: config.ReportConfig | None = None,
 ) -> DataFrame:
@@ -119,8 +124,8 @@ def restate_report(
 
     Each micro-batch appends its deliveries, re-derives which delivery of
     each identity is current, and recomputes the report from the earliest
-    day that a new or superseded file touches; only those day partitions are
-    overwritten. Running windows and look-backs always see the full current
+    day that a new or superseded file touches, or whose names mean other agents
+    now; days from then on are replaced, also those that lost all their rows. Running windows and look-backs always see the full current
     history, so the result does not depend on how deliveries were batched.
     """
     delivered_path = f"{output_dir}/deliveries"
@@ -133,28 +138,30 @@ def restate_report(
         touched = versions.join(
             versions.join(new_ids, "file_id", "left_semi").select("identity").distinct(), "identity", "left_semi"
         ).select("file_id")
-        start = _changed_from(tables, touched.unionByName(new_ids).distinct())
+        current = versions.where("is_current").select("file_id")
+        before = catalog.export_versions(delivered.join(new_ids, "file_id", "left_anti")).where("is_current").select("file_id")
+        starts = [_changed_from(tables, touched.unionByName(new_ids).distinct()), _renamed_from(tables, before, current)]
+        start = min(filter(None, starts), default=None)
         if start is None:
             return
-        current = versions.where("is_current").select("file_id")
         cur_tables = tables.with_tables(export_files=delivered.select(*tables.export_files.columns)).only_files(current)
         facts = ReportPipeline(cur_tables, cfg).report_facts().materialize(f"{output_dir}/facts/epoch={epoch}")
         rows = report.range_agent_report(facts, start, None)
-        sinks.write_report_days(rows, report_path)
+        sinks.write_report_days(rows, report_path, start)
 
     q = (
-        delivery_stream(spark, deliveries_dir, pattern, tables.export_files.schema)
+        delivery_stream(spark, deliveries, tables.export_files.schema)
         .writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", f"{output_dir}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    if not _table_exists(spark, report_path):
+    if not sinks.table_exists(spark, report_path):
         return report.empty_report(spark)
     return sinks.read_report(spark, report_path)
 
 
 def restate_from_folder(spark: SparkSession, source_dir: str, output_dir: str, cfg: config.ReportConfig | None = None) -> DataFrame:
-    """``restate_report`` with deliveries read from ``export_files*.parquet`` in the landing folder."""
-    return restate_report(spark, load_tables(spark, source_dir), source_dir, "export_files*.parquet", output_dir, cfg)
+    """``restate_report`` with deliveries read from the landing folder's ``export_files`` table."""
+    return restate_report(spark, load_tables(spark, source_dir), table_path(source_dir, "export_files"), output_dir, cfg)
