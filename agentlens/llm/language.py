@@ -83,9 +83,9 @@ def _letters(text: str) -> str:
 
 
 def _smallest(text: str | None, names: list[str], coders: list[zstandard.ZstdCompressor]) -> tuple[str, float]:
-    data = _letters(text or "").encode()
-    if not names or not data.strip():
+    if not names or not text or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0
+    data = _letters(text).encode()
     pieces = [data[i : i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]
     sizes = sorted((sum(len(c.compress(x)) for x in pieces), name) for c, name in zip(coders, names, strict=True))
     return sizes[0][1], 1.0 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
