@@ -131,8 +131,9 @@ class Automaton:
     """Transition arrays for some rules, by subset construction and minimisation.
 
     With `search`, a match may start anywhere, and two more letters for each rule stop it and start it anew, so that it
-    can skip the rest of its match while the other rules go on (only where it ends, or is stopped, do they mean anything). `steps[state + code]` is the next state, and states from
-    `first_end` on are those in which a match of the rules in `ends[state]` ends.
+    can skip the rest of its match while the other rules go on. They only mean anything where the rule's match ends, and
+    where it is stopped. `steps[state + code]` is the next state, and states from `first_end` on are those in which a match
+    of the rules in `ends[state]` ends.
     """
 
     def __init__(self, rules: list[Rule], search: bool, back: bool = False):
