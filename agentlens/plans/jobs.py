@@ -19,7 +19,7 @@ from agentlens.functions import cells
 from agentlens.operators import cohorts, facts, kpis, manifest, platforms, quality, spine
 from agentlens.plans import report
 from agentlens.plans.pipeline import ReportFacts, ReportPipeline
-from agentlens.sources import catalog, sinks
+from agentlens.sources import catalog, raw_exports, sinks
 from agentlens.sources.tables import ExportTables, load_tables, table_path
 
 KEY = list(config.REPORT_KEY)
@@ -281,6 +281,18 @@ def export_ingest(spark: SparkSession, source_dir: str, output_dir: str | None =
     return result.withColumn("path", F.concat(F.lit(f"{out}/"), F.col("table_name")))
 
 
+def csv_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Read every raw CSV export into text records, and store them by kind."""
+    contents = spark.read.parquet(table_path(source_dir, "export_contents"))
+    return sinks.store_records(raw_exports.csv_records(contents), output_dir or sinks.run_dir(spark, "csv_ingest"))
+
+
+def workbook_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Read the first sheet of every raw workbook into text records, and store them by kind beside a list of unreadable files."""
+    contents = spark.read.parquet(table_path(source_dir, "export_contents"))
+    return sinks.store_records(raw_exports.workbook_records(contents), output_dir or sinks.run_dir(spark, "workbook_ingest"))
+
+
 # Facts ------------------------------------------------------------------------
 
 

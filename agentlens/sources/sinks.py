@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agentlens import config
+from agentlens.sources.raw_exports import RECORD_SCHEMA, UNREADABLE
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -84,3 +85,13 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a table in full and return it read back, so later steps start from the stored copy."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def store_records(records: DataFrame, path: str) -> DataFrame:
+    """Store the records of raw files in one folder per kind, and return them read back, without the files that were unreadable.
+
+    Those are listed in the folder ``kind=unreadable``, one row per file with the reason in ``error``.
+    """
+    records.write.mode("overwrite").partitionBy("kind").parquet(path)
+    stored = records.sparkSession.read.schema(RECORD_SCHEMA).parquet(path)
+    return stored.where(~F.col("kind").eqNullSafe(UNREADABLE)).select("content_id", "kind", "record_no", "header", "cells")
