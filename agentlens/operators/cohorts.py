@@ -59,22 +59,24 @@ RETENTION_GRAINS = {"pa": ["platform", "agent_id"], "a": ["agent_id"], "p": ["pl
 
 
 def retention_sums(std_retention: DataFrame) -> DataFrame:
-    """Per-day retention line counts and rate sums at every grain the report uses, in one pass.
+    """Per-day retention line counts and rate sums at every grain the report uses.
 
-    One ``groupingSets`` aggregation yields (platform, agent_id), agent_id,
-    platform and day grains; ``grain`` tags each row. The first three cover the
-    login, play and pay kinds with the grain's keys known; the day grain counts
+    The lines are grouped once, by (platform, agent_id) and day; the coarser grains are
+    rolled up from that small table, and ``grain`` tags each row. The first three grains
+    cover the login, play and pay kinds with the grain's keys known; the day grain counts
     every line of every kind (its ``all_lines``) for choosing the report day.
     """
-    aggs: list[Column] = [F.count("*").alias("all_lines")]
+    counts = [F.count("*").alias("all_lines")]
+    rates: list[Column] = []
     for kind, prefix in config.REPORT_RETENTION_KINDS:
         is_kind = F.col("kind") == kind
-        aggs.append(F.count_if(is_kind).alias(f"{prefix}_lines"))
-        aggs += [F.sum(F.when(is_kind, F.col(f"ret_d{n}"))).alias(f"{prefix}_sum_d{n}") for n in config.RETENTION_AGES]
-    rows = std_retention.select("kind", "platform", "agent_id", F.col("cohort_date").alias("report_date"), *[f"ret_d{n}" for n in config.RETENTION_AGES])
+        counts.append(F.count_if(is_kind).alias(f"{prefix}_lines"))
+        rates += [F.sum(F.when(is_kind, F.col(f"ret_d{n}"))).alias(f"{prefix}_sum_d{n}") for n in config.RETENTION_AGES]
+    by_key = std_retention.groupBy("platform", "agent_id", F.col("cohort_date").alias("report_date")).agg(*counts, *rates)
+    sums = [F.sum(c).alias(c) for c in by_key.columns[3:]]
     sets = [[*keys, "report_date"] for keys in RETENTION_GRAINS.values()]
-    out = rows.groupingSets(sets, "platform", "agent_id", "report_date").agg(
-        F.grouping("platform").alias("_gp"), F.grouping("agent_id").alias("_ga"), *aggs
+    out = by_key.groupingSets(sets, "platform", "agent_id", "report_date").agg(
+        F.grouping("platform").alias("_gp"), F.grouping("agent_id").alias("_ga"), *sums
     )
     grain = (
         F.when((F.col("_gp") == 0) & (F.col("_ga") == 0), F.lit("pa"))

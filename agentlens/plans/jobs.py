@@ -35,11 +35,16 @@ def _pipeline(spark: SparkSession, source_dir: str, cfg: config.ReportConfig | N
 
 
 def _facts(
-    spark: SparkSession, source_dir: str, cfg: config.ReportConfig | None = None, output_dir: str | None = None, job: str = "facts"
+    spark: SparkSession,
+    source_dir: str,
+    cfg: config.ReportConfig | None = None,
+    output_dir: str | None = None,
+    job: str = "facts",
+    needed: tuple[str, ...] | None = None,
 ) -> ReportFacts:
     """The report's key-grain facts, written once under the run folder and read back."""
     out = output_dir or sinks.run_dir(spark, job)
-    return _pipeline(spark, source_dir, cfg).store_name_map(out).report_facts().materialize(f"{out}/facts")
+    return _pipeline(spark, source_dir, cfg).store_name_map(out).report_facts().materialize(f"{out}/facts", needed)
 
 
 # File catalog -----------------------------------------------------------------
@@ -440,15 +445,16 @@ def key_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def join_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day: control totals before and after attaching agent facts to the spine."""
-    f = _facts(spark, source_dir, job="join_audit")
+    f = _facts(spark, source_dir, job="join_audit", needed=())
     return quality.join_audit(f.spine_with_facts, f.agent_facts)
 
 
 # Report views -----------------------------------------------------------------
 
 
-def _kpis(spark: SparkSession, source_dir: str, cfg: config.ReportConfig | None = None) -> DataFrame:
-    return report.report_kpis(_facts(spark, source_dir, cfg, job="report_views"))
+def _kpis(spark: SparkSession, source_dir: str, *needed: str, cfg: config.ReportConfig | None = None) -> DataFrame:
+    """The measures of every report key, of which those are right that rest on the spine and the needed facts."""
+    return report.report_kpis(_facts(spark, source_dir, cfg, job="report_views", needed=needed))
 
 
 def agent_cost_join(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -467,7 +473,7 @@ def agent_cost_join(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def acquisition_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Acquisition counts and ratios per report key."""
-    return _kpis(spark, source_dir).select(
+    return _kpis(spark, source_dir, "daily_totals", "primary_totals", "cost_totals").select(
         *KEY, "registrations", "fp_users", "primary_fp_users", "fp_amount", "cpm", "ctr",
         "cost_per_registration", "cost_per_fp", "cost_per_primary_fp", "fp_conversion", "fp_arppu", "fp_roas",
     )
@@ -476,7 +482,7 @@ def acquisition_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 def net_deposit_kpis(spark: SparkSession, source_dir: str, withdrawal_estimate: str = "scale") -> DataFrame:
     """Net deposit, first-pay net deposit, return and margin per report key."""
     cfg = config.ReportConfig(withdrawal_estimate=withdrawal_estimate)
-    return _kpis(spark, source_dir, cfg).select(
+    return _kpis(spark, source_dir, "daily_totals", "cost_totals", cfg=cfg).select(
         *KEY, "deposits", "depositors", "withdrawals", "net_deposit", "fp_net_deposit", "fp_roi", "fp_net_ratio"
     )
 
@@ -485,7 +491,7 @@ def retention_columns(spark: SparkSession, source_dir: str, retention_scaling: s
     """The fifteen retention figures per report key."""
     cfg = config.ReportConfig(retention_scaling=retention_scaling)
     cols = [f"{prefix}_ret_d{n}" for _, prefix in config.REPORT_RETENTION_KINDS for n in config.RETENTION_AGES]
-    return _kpis(spark, source_dir, cfg).select(*KEY, *cols)
+    return _kpis(spark, source_dir, "daily_totals", cfg=cfg).select(*KEY, *cols)
 
 
 def ltv_columns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -495,17 +501,17 @@ def ltv_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cumulative_roas(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running deposits over running spend per platform and agent."""
-    return _kpis(spark, source_dir).select(*KEY, "running_deposits", "running_spend", "cumulative_roas")
+    return _kpis(spark, source_dir, "cost_totals").select(*KEY, "running_deposits", "running_spend", "cumulative_roas")
 
 
 def month_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spend so far in the calendar month per platform and agent."""
-    return _kpis(spark, source_dir).select(*KEY, "month_spend")
+    return _kpis(spark, source_dir, "cost_totals").select(*KEY, "month_spend")
 
 
 def referral_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of first-pay users that are not primary users."""
-    return _kpis(spark, source_dir).select(*KEY, "non_primary", "non_primary_per_fp", "non_primary_per_depositor")
+    return _kpis(spark, source_dir, "daily_totals", "primary_totals").select(*KEY, "non_primary", "non_primary_per_fp", "non_primary_per_depositor")
 
 
 def daily_agent_report(

@@ -148,6 +148,10 @@ class ReportPipeline:
         )
 
 
+#: The facts whose keys get a report row.
+SPINE_FACTS = ("agent_facts", "retention_sums", "cohort_dedup")
+
+
 @dataclass(frozen=True)
 class ReportFacts:
     agent_facts: DataFrame
@@ -163,14 +167,22 @@ class ReportFacts:
     def spark(self):
         return self.agent_facts.sparkSession
 
-    def materialize(self, folder: str) -> "ReportFacts":
-        """Write each fact table under ``folder`` and return the facts read back from there."""
+    def materialize(self, folder: str, needed: tuple[str, ...] | None = None) -> "ReportFacts":
+        """Write the fact tables under ``folder`` and return the facts read back from there.
+
+        With ``needed``, only the facts that make up the spine and the named ones are
+        built; the others are empty, so that Spark drops their joins from the plan.
+        """
         stored = {}
         for f in fields(self):
             if f.name == "cfg":
                 continue
+            table = getattr(self, f.name)
+            if needed is not None and f.name not in (*SPINE_FACTS, *needed):
+                stored[f.name] = table.limit(0)
+                continue
             path = f"{folder.rstrip('/')}/{f.name}"
-            getattr(self, f.name).write.mode("overwrite").parquet(path)
+            table.write.mode("overwrite").parquet(path)
             stored[f.name] = self.spark.read.parquet(path)
         return ReportFacts(cfg=self.cfg, **stored)
 
