@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +19,7 @@ from agentlens.llm import (
     simhash,
     token_store,
 )
+from agentlens.llm.rows import shared_folder
 
 SHARDS = 8
 END_ID = 2
@@ -133,11 +133,3 @@ def held_out() -> Column:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """For each line of each document, the line that stays for it."""
     return line_duplicates.duplicate_lines(table(spark, folder, "documents"))
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """A new folder inside the session's checkpoint folder, which all executors see."""
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-    return f"{folder}/{uuid.uuid4()}"

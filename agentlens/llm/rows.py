@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -31,3 +33,18 @@ def numbered(table: DataFrame, order: list[str], name: str) -> tuple[DataFrame,
     starts = table.sparkSession.createDataFrame(starts, f"{part} bigint, {start} bigint")
     table = table.join(F.broadcast(starts), part).withColumn(name, F.col(name) + F.col(start))  # a row for each partition
     return table.drop(part, start), before
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """A new folder inside the session's checkpoint folder, which all executors see."""
+    folder = spark.sparkContext.getCheckpointDir()
+    if not folder:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return f"{folder}/{uuid.uuid4()}"
+
+
+def stored(table: DataFrame) -> DataFrame:
+    """The table written and read back. Spark then knows its size, and chooses joins with it by that."""
+    path = shared_folder(table.sparkSession)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
