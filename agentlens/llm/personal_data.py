@@ -33,8 +33,8 @@ PATTERNS = {
 #: Numbers and what may join them, with at least seven digits: where the model looks.
 FIELD = re.compile(r"[+(]?[0-9](?:[ ().,;:/-]{0,3}[0-9]){6,}")
 TOKEN = re.compile(r"[0-9]+|[^0-9]")
-#: The longest span in tokens (runs of digits, and single signs), and the longest field that is decided at a time.
-MOST_TOKENS, FIELD_TOKENS = 16, 200
+#: The longest span in tokens (runs of digits, and single signs), and how many tokens' spans are scored at a time.
+MOST_TOKENS, SCORED_TOKENS = 16, 200
 #: Made-up fields that the model is fitted to, how often each is used, and the step.
 EXAMPLES, PASSES, STEP = 1500, 6, 0.3
 
@@ -107,23 +107,27 @@ def _addresses(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _decided(text: str, start: int, end: int, weights: np.ndarray) -> Iterator[tuple[int, int, str]]:
-    """The model's spans in a part of a text. A long one is cut into pieces, at a sign."""
+    """The model's spans in a part of a text. Scores are taken piece by piece, which bounds memory; the choice is over the whole part."""
     tokens = [m.span() for m in TOKEN.finditer(text, start, end)] if end - start > 6 else []
-    for k in range(0, len(tokens), FIELD_TOKENS):
-        piece = tokens[k : k + FIELD_TOKENS]
-        candidates = _candidates(text, piece)
-        if candidates:
-            scores = np.array([x for *_, x in candidates]) @ weights.T
-            for i, kind in _best(len(piece), candidates, scores):
-                a, b = piece[candidates[i][0]][0], piece[candidates[i][1] - 1][1]
-                if valid(KINDS[kind], text[a:b]):
-                    yield a, b, KINDS[kind]
-
-
-def _candidates(text: str, tokens: list[tuple[int, int]]) -> list[tuple[int, int, np.ndarray]]:
-    """First token, end and features of each span that may be an entity: it ends with a digit and has seven or more."""
+    spans, scores = [], []
+    for k in range(0, len(tokens), SCORED_TOKENS):
+        if candidates := _candidates(text, tokens, k, k + SCORED_TOKENS):
+            spans += [x[:2] for x in candidates]
+            scores.append(np.array([x for *_, x in candidates]) @ weights.T)
+    if spans:
+        for i, kind in _best(len(tokens), spans, np.concatenate(scores)):
+            a, b = tokens[spans[i][0]][0], tokens[spans[i][1] - 1][1]
+            if valid(KINDS[kind], text[a:b]):
+                yield a, b, KINDS[kind]
+
+
+def _candidates(text: str, tokens: list[tuple[int, int]], start: int = 0, stop: int | None = None) -> list[tuple[int, int, np.ndarray]]:
+    """First token, end and features of each span that may be an entity: it ends with a digit and has seven or more.
+
+    Only spans whose first token is one of `start` to `stop` are listed; they may end behind it.
+    """
     found = []
-    for i, (a, _) in enumerate(tokens):
+    for i, (a, _) in enumerate(tokens[start:stop], start):
         if not (text[a].isdigit() or text[a] in "+("):
             continue
         digits = 0
@@ -170,23 +174,23 @@ def _features(text: str, a: int, b: int, digits: int) -> np.ndarray:
     )
 
 
-def _best(length: int, candidates: list[tuple], scores: np.ndarray) -> list[tuple[int, int]]:
-    """The candidates, with their kinds, that have the highest sum without overlap. A token outside counts 0."""
+def _best(length: int, spans: list[tuple[int, int]], scores: np.ndarray) -> list[tuple[int, int]]:
+    """The spans, by their place in the list and with their kinds, that have the highest sum without overlap. A token outside counts 0."""
     ending: dict[int, list[int]] = {}
-    for i, (_, end, _) in enumerate(candidates):
+    for i, (_, end) in enumerate(spans):
         ending.setdefault(end, []).append(i)
     kinds, most = scores.argmax(axis=1), scores.max(axis=1)
     best, back = [0.0] * (length + 1), [-1] * (length + 1)
     for end in range(1, length + 1):
         best[end] = best[end - 1]
         for i in ending.get(end, ()):
-            if (score := best[candidates[i][0]] + most[i]) > best[end]:
+            if (score := best[spans[i][0]] + most[i]) > best[end]:
                 best[end], back[end] = score, i
     chosen, at = [], length
     while at:
         i = back[at]
         chosen += [(i, int(kinds[i]))] if i >= 0 else []
-        at = candidates[i][0] if i >= 0 else at - 1
+        at = spans[i][0] if i >= 0 else at - 1
     return chosen[::-1]
 
 
