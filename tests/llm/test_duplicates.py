@@ -12,7 +12,7 @@ import xxhash
 from agentlens.llm import line_duplicates, simhash
 from agentlens.llm.components import connected_components
 from agentlens.llm.exact_duplicates import exact_duplicates
-from tests.llm.corpora import documents, with_copies
+from tests.llm.corpora import documents, prose, with_copies
 
 
 def smallest_reached(nodes, links) -> dict:
@@ -128,6 +128,18 @@ def test_lines_match_all_pairs(spark):
     assert right >= 0.97 * len(where)  # the signature misses few pairs
 
 
+@pytest.mark.parametrize("small_band, chunk", [(32, 1000), (1, 7)])
+def test_lines_of_one_template_are_all_compared(spark, monkeypatch, small_band, chunk):
+    monkeypatch.setattr(line_duplicates, "SMALL_BAND", small_band)
+    monkeypatch.setattr(line_duplicates, "CHUNK", chunk)
+    draw = random.Random(6)
+    template = prose(draw, 60)
+    lines = [f"{template} {''.join(draw.choices('klmnopqrstuvwxyz', k=44))}" for _ in range(300)]
+    lines += [f"{line}!?" for line in lines]
+    rows = line_duplicates.duplicate_lines(documents(spark, lines)).collect()
+    assert {r.doc_id: r.keep_doc_id for r in rows} == {i: i % 300 for i in range(600)}
+
+
 def test_documents_lose_repeated_lines_only(spark):
     docs = documents(spark, ["Same line here, word for word\nfirst", "second\n\nsame line here, word for word\n", None, ""])
     out = line_duplicates.drop_duplicate_lines(docs)
