@@ -140,6 +140,16 @@ def test_lines_of_one_template_are_all_compared(spark, monkeypatch, small_band,
     assert {r.doc_id: r.keep_doc_id for r in rows} == {i: i % 300 for i in range(600)}
 
 
+def test_lines_without_spaces_are_compared_as_a_whole(spark):
+    draw = random.Random(7)
+    signs = [chr(x) for x in range(0x4E00, 0x5200)]
+    lines = ["".join(draw.choices(signs, k=80)) for _ in range(100)]
+    lines += [f"https://www.{''.join(draw.choices('abcdefgh/-', k=80))}" for _ in range(100)]
+    lines += [f"{line[:2]}x{line[3:]}" for line in lines]
+    rows = line_duplicates.duplicate_lines(documents(spark, lines)).collect()
+    assert {r.doc_id: r.keep_doc_id for r in rows} == {i: i % 200 for i in range(400)}
+
+
 def test_documents_lose_repeated_lines_only(spark):
     docs = documents(spark, ["Same line here, word for word\nfirst", "second\n\nsame line here, word for word\n", None, ""])
     out = line_duplicates.drop_duplicate_lines(docs)
