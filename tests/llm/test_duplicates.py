@@ -150,6 +150,22 @@ def test_lines_without_spaces_are_compared_as_a_whole(spark):
     assert {r.doc_id: r.keep_doc_id for r in rows} == {i: i % 200 for i in range(400)}
 
 
+def test_lines_just_similar_enough_are_found(spark):
+    draw = random.Random(8)
+    lines, changed = [], []
+    while len(lines) < 1000:
+        line = prose(draw, draw.randint(15, 40), "abcdefghijklmnopqrstuvwxyz")
+        signs = list(line)
+        for i in draw.sample(range(len(signs)), draw.randint(1, 5)):
+            signs[i] = draw.choice("abcdefghijklmnopqrstuvwxyz")
+        a, b = ({x[i : i + 5] for i in range(len(x) - 4)} for x in (line, "".join(signs)))
+        if 0.8 <= len(a & b) / len(a | b) < 0.83:
+            lines.append(line)
+            changed.append("".join(signs))
+    rows = line_duplicates.duplicate_lines(documents(spark, lines + changed)).collect()
+    assert sum(r.keep_doc_id == r.doc_id - 1000 for r in rows) >= 985
+
+
 def test_documents_lose_repeated_lines_only(spark):
     docs = documents(spark, ["Same line here, word for word\nfirst", "second\n\nsame line here, word for word\n", None, ""])
     out = line_duplicates.drop_duplicate_lines(docs)
