@@ -1,4 +1,4 @@
-"""Credentials in documents, found by one automaton for all rules."""
+"""Credentials in documents, found by automata that each search for several rules at once."""
 
 from __future__ import annotations
 
@@ -25,14 +25,21 @@ def _at_least(length: int):
     return lambda match: len(match) >= length
 
 
+#: How the first and last line of a private key go on. A key without a last line ends where its signs do.
+KEY_NAME = "[A-Z0-9 ]*PRIVATE KEY( BLOCK)?-----"
 #: A value given to a name like `password`, an access key id, and a long hexadecimal number; then the
-#: access tokens of some well-known services by how they begin. Each further rule multiplies the states of the automaton.
+#: access tokens of some well-known services by how they begin, JSON web tokens, and private keys.
 RULES = [
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\ *[:=]\ *["']?[A-Za-z0-9+/_.=-]+""", True, _long_value),
     Rule("access", r"AKIA[A-Z0-9]+", valid=_at_least(20)),
     Rule("hex", r"[0-9a-f]{24,}"),
     Rule("service", r"(gh[opsur]_|xox[abprs]-|sk_live_|AIza)[A-Za-z0-9_-]+", valid=_at_least(30)),
+    Rule("service", r"(github_pat_|glpat-)[A-Za-z0-9_-]+", valid=_at_least(26)),
+    Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*"),
+    Rule("private_key", f"-----BEGIN {KEY_NAME}([A-Za-z0-9+/=\r\n\\\\]*|(-?[A-Za-z0-9+/=:,.()@<> \t\r\n\\\\])*-----END {KEY_NAME})"),
 ]
+#: Rules that share an automaton: each further one in it multiplies its states.
+GROUPS = [range(4), range(4, len(RULES))]
 
 
 def secret_spans():
@@ -44,8 +51,8 @@ def secret_spans():
 
     @F.arrow_udf(SPANS)
     def spans(texts: pa.Array) -> pa.Array:
-        scanner = _scanner()
-        return pa.array([_spans(scanner, x.as_py() or "") for x in texts], SPANS_ARROW)
+        scanners = _scanners()
+        return pa.array([_spans(scanners, x.as_py() or "") for x in texts], SPANS_ARROW)
 
     return spans
 
@@ -74,15 +81,15 @@ def mask_spans():
 
 
 @cache
-def _scanner() -> Scanner:
-    return Scanner(RULES)
+def _scanners() -> list[Scanner]:
+    return [Scanner([RULES[i] for i in group]) for group in GROUPS]
 
 
-def _spans(scanner: Scanner, text: str) -> list[dict]:
+def _spans(scanners: list[Scanner], text: str) -> list[dict]:
     data, place = text.encode(), {}
-    spans = scanner.spans(data)
+    found = [(a, group[rule], b) for scanner, group in zip(scanners, GROUPS, strict=True) for a, b, rule in scanner.spans(data)]
     done = points = 0
-    for at in sorted({x for span in spans for x in span[:2]}):
+    for at in sorted({x for a, _, b in found for x in (a, b)}):
         points += len(data[done:at].decode())
         done, place[at] = at, points
-    return [{"kind": RULES[rule].kind, "start": place[a], "end": place[b]} for a, b, rule in spans]
+    return [{"kind": RULES[rule].kind, "start": place[a], "end": place[b]} for a, rule, b in sorted(found)]
