@@ -1,4 +1,4 @@
-"""The operators applied to the `documents` and `benchmark` tables of a folder, with their results as short columns."""
+"""The operators applied to the tables of a folder, with their results as short columns."""
 
 from __future__ import annotations
 
@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from agentlens.llm import (
     decontaminate,
     exact_duplicates,
+    filter_audit,
+    hard_negatives,
     language,
     line_duplicates,
+    main_text,
     mixing,
     personal_data,
     secret_scan,
@@ -133,3 +136,28 @@ def held_out() -> Column:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """For each line of each document, the line that stays for it."""
     return line_duplicates.duplicate_lines(table(spark, folder, "documents"))
+
+
+def filter_audit_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """What each quality filter removes from each language, in every order of the five filters."""
+    labels = table(spark, folder, "labels").groupBy("doc_id")
+    labels = labels.agg(F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    docs = table(spark, folder, "documents").select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("part"))
+    failed = filter_audit.with_failed_filters(docs, filter_audit.text_filters(), repeated="E")
+    return filter_audit.filter_interactions(failed.join(labels, "doc_id", "left"), "ABCDE")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = table(spark, folder, "pages")
+    text = main_text.main_text_column(main_text.learned_scores(pages))
+    found = pages.select("page_id", "url", text("html").alias("text"))
+    return found.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector. A seventh of the vectors first gets the label after its own, as wrong labels do."""
+    rows = table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = hard_negatives.scaled_vectors(rows.select("vec_id", label.alias("label"), "embedding"), "embedding")
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
