@@ -110,8 +110,11 @@ def learned_scores(pages: DataFrame) -> Scores:
     that the best regions of the sample match the articles, although names that tell other parts are ignored there.
     """
     html = F.col("html")
-    marked = pages.where(html.rlike("(?i)<(article|main)[ >]") & (F.char_length(html) <= SAMPLE_CHARS)).select("html")
-    sample = marked.orderBy(F.xxhash64("html"), "html").limit(SAMPLE_PAGES).collect()
+    marked = pages.where(html.rlike("(?i)<(article|main)[ >]") & (F.char_length(html) <= SAMPLE_CHARS))
+    marked = marked.select("html", (F.shiftright(F.xxhash64("html"), 1) / (1 << 62)).alias("draw"))
+    # Only about twice as many pages as needed leave their tasks; equal ones count once.
+    drawn = marked.where(F.abs("draw") <= 2 * SAMPLE_PAGES / max(1, marked.count())).dropDuplicates(["draw"])
+    sample = drawn.orderBy("draw").limit(SAMPLE_PAGES).collect()
     return fitted_scores([x.html for x in sample])
 
 
