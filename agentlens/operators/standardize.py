@@ -51,13 +51,18 @@ def std_ops_rows(ops_rows: DataFrame) -> DataFrame:
     )
 
 
-def name_to_id(std_ops: DataFrame) -> DataFrame:
-    """Per clean channel name, the tail id it carries on most operation lines (ties: smallest id).
+def named_ids(std_ops: DataFrame) -> DataFrame:
+    """How many operation lines of each file carry a tail id on a clean channel name."""
+    return std_ops.where(F.col("tail_id").isNotNull()).groupBy("file_id", "clean_name", "tail_id").agg(F.count("*").alias("n"))
 
-    Two partial aggregations: (name, id) counts first, then the best id per
+
+def name_to_id(named: DataFrame) -> DataFrame:
+    """Per clean channel name, the tail id it carries on most operation lines (ties: smallest id), from ``named_ids``.
+
+    The lines are counted by (name, id) first, then the best id is taken per
     name, so a hot name never gathers its raw lines in one task.
     """
-    counts = std_ops.where(F.col("tail_id").isNotNull()).groupBy("clean_name", "tail_id").agg(F.count("*").alias("n"))
+    counts = named.groupBy("clean_name", "tail_id").agg(F.sum("n").alias("n"))
     return counts.groupBy("clean_name").agg(
         F.expr("max_by(tail_id, struct(n, -tail_id))").alias("agent_id"),
         F.max("n").alias("occurrences"),
@@ -65,68 +70,73 @@ def name_to_id(std_ops: DataFrame) -> DataFrame:
     )
 
 
-def _with_learned_id(rows: DataFrame, name_map: DataFrame) -> DataFrame:
-    """Add ``cell_id``, the id in a line's own cell, and ``mapped_id``, learned from its name where the cell has none.
+def _with_agent_id(lines: DataFrame, name_map: DataFrame, otherwise: str = "NULL") -> DataFrame:
+    """Add ``agent_id``: the id in a line's own cell, else the one its name has taught, else the SQL expression ``otherwise``.
 
-    Only lines without an id of their own are joined by name, so the lines of a
-    busy agent don't all meet at its names.
+    Lines with an id of their own join under a key that no name has and no other line, so they don't meet at the names of
+    busy agents. A stored name map that Spark has measured to be small is broadcast, and then no line moves.
     """
-    rows = rows.withColumn("cell_id", _e(cells.id_cell_sql("agent_id_text")))
-    own = rows.where("cell_id IS NOT NULL").withColumn("mapped_id", F.lit(None).cast("bigint"))
-    learned = name_map.select("clean_name", F.col("agent_id").alias("mapped_id"))
-    return own.unionByName(rows.where("cell_id IS NULL").join(learned, "clean_name", "left"))
+    learned = name_map.select(F.col("clean_name").alias("_name"), F.col("agent_id").alias("_learned_id"))
+    own_key = "CASE WHEN cell_id IS NULL AND clean_name IS NOT NULL THEN clean_name ELSE concat(char(0), row_id) END"
+    lines = lines.withColumn("_key", _e(own_key)).join(learned, F.col("_key") == F.col("_name"), "left")
+    return lines.withColumn("agent_id", _e(f"coalesce(cell_id, _learned_id, {otherwise})")).drop("_key", "_name", "_learned_id", "cell_id")
 
 
-def std_agent_rows(agent_rows: DataFrame, files: DataFrame, name_map: DataFrame, dept_lookup: DataFrame) -> DataFrame:
-    """Agent report lines with a date and an agent id, platform, department and converted amounts."""
+def agent_lines(agent_rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Agent report lines with a date, typed, with platform and converted amounts, but the agent only as ``cell_id`` and ``clean_name``.
+
+    They depend on their own file alone, so they can be stored while names are still being learned.
+    """
     rows = _with_file(agent_rows, files, "file_platform", "fx_rate", "header_names")
-    rows = _with_learned_id(rows.withColumn("clean_name", _e(_clean_or_null_sql("channel_name"))), name_map)
-    agent_id = f"coalesce(cell_id, mapped_id, {cells.stable_id_sql('clean_name')})"
+    rows = rows.select("*", _e(_clean_or_null_sql("channel_name")).alias("clean_name"), _e(cells.parse_date_sql("date_text")).alias("report_date"))
     platform = f"coalesce(file_platform, CASE WHEN clean_name IS NOT NULL THEN {cells.token_sql(cells.channel_tokens_sql('clean_name'), 0)} END)"
-    rows = rows.select(
-        "*",
-        _e(cells.parse_date_sql("date_text")).alias("report_date"),
-        _e(agent_id).alias("agent_id"),
-        _e(platform).alias("platform"),
-    ).where(F.col("report_date").isNotNull() & F.col("agent_id").isNotNull())
-    dept = dept_lookup.select(F.col("platform_key").alias("platform"), F.col("department").alias("lookup_department"))
-    rows = rows.join(dept, "platform", "left")
     fx = f"coalesce(fx_rate, CAST({config.DEFAULT_FX_RATE!r} AS DOUBLE))"
-    return rows.select(
+    return rows.where("report_date IS NOT NULL").select(
         "row_id",
         "file_id",
         "line_no",
         "report_date",
-        "platform",
-        "agent_id",
+        _e(platform).alias("platform"),
+        _e(cells.id_cell_sql("agent_id_text")).alias("cell_id"),
         F.col("channel_name").alias("agent_name"),
         "clean_name",
-        _e("coalesce(lookup_department, platform)").alias("department"),
         *[_e(cells.count_sql(c)).alias(c) for c in config.AGENT_COUNTS],
         *[_e(f"{cells.amount_sql(c)} / {fx}").alias(c) for c in config.AGENT_AMOUNTS],
         _e(f"array_contains(header_names, {lit(config.CHANNEL_NAME_HEADER)})").alias("has_channel_header"),
     )
 
 
-def std_daily_rows(daily_rows: DataFrame, name_map: DataFrame) -> DataFrame:
-    """Daily first-pay lines with a date; id from the id cell or the learned name map, never a hash."""
+def std_agent_rows(lines: DataFrame, name_map: DataFrame, dept_lookup: DataFrame) -> DataFrame:
+    """The lines of ``agent_lines`` that have an agent id, with it and the department."""
+    rows = _with_agent_id(lines, name_map, cells.stable_id_sql("clean_name")).where("agent_id IS NOT NULL")
+    dept = dept_lookup.select(F.col("platform_key").alias("platform"), F.col("department").alias("lookup_department"))
+    return rows.join(dept, "platform", "left").select(
+        *lines.drop("cell_id").columns, "agent_id", _e("coalesce(lookup_department, platform)").alias("department")
+    )
+
+
+def daily_lines(daily_rows: DataFrame) -> DataFrame:
+    """Daily first-pay lines with a date, typed, but the agent only as ``cell_id`` and ``clean_name``."""
     d = cells.parse_date_sql("date_text")
-    rows = daily_rows.where(_e(f"({d}) IS NOT NULL")).withColumn("clean_name", _e(_clean_or_null_sql("channel_name")))
-    mapped = name_map.select(F.col("clean_name"), F.col("agent_id").alias("mapped_id"))
-    rows = rows.join(mapped, "clean_name", "left")
-    return rows.select(
+    return daily_rows.where(_e(f"({d}) IS NOT NULL")).select(
         "row_id",
         "file_id",
         "line_no",
         _e(d).alias("report_date"),
-        _e(f"coalesce({cells.id_cell_sql('agent_id_text')}, mapped_id)").alias("agent_id"),
+        _e(cells.id_cell_sql("agent_id_text")).alias("cell_id"),
         F.col("channel_name").alias("agent_name"),
+        _e(_clean_or_null_sql("channel_name")).alias("clean_name"),
         _e(cells.count_sql("fp_users")).alias("fp_users"),
         _e(cells.amount_sql("fp_amount")).alias("fp_amount"),
         _e(cells.count_sql("active_depositors")).alias("active_depositors"),
     )
 
 
+def std_daily_rows(lines: DataFrame, name_map: DataFrame) -> DataFrame:
+    """The lines of ``daily_lines`` with an agent id from their own cell or the learned names, never a hash; it may be null."""
+    return _with_agent_id(lines, name_map)
+
+
 _COHORT_PLATFORM = f"coalesce(file_platform, {cells.blank_to_null_sql('platform_text')})"
 _COHORT_AGENT = f"coalesce({cells.id_cell_sql('agent_id_text')}, {cells.name_tail_id_sql('agent_name')})"
 
@@ -167,6 +177,7 @@ def std_primary_rows(retention_rows: DataFrame, files: DataFrame, primary_source
         rows.where(_e(keep))
         .select(
             "row_id",
+            "file_id",
             _e(d).alias("report_date"),
             _e(_COHORT_PLATFORM).alias("platform"),
             _e(_COHORT_AGENT).alias("agent_id"),
@@ -196,6 +207,7 @@ def std_platform_ltv_rows(platform_ltv_rows: DataFrame) -> DataFrame:
     p = cells.blank_to_null_sql("platform_text")
     return platform_ltv_rows.where(_e(f"({d}) IS NOT NULL AND ({p}) IS NOT NULL")).select(
         "row_id",
+        "file_id",
         _e(d).alias("report_date"),
         _e(p).alias("platform"),
         *[_e(cells.amount_sql(f"ltv_d{n}")).alias(f"ltv_d{n}") for n in config.PLATFORM_LTV_AGES],
@@ -214,6 +226,7 @@ def std_cost_rows(ad_cost_rows: DataFrame, files: DataFrame) -> DataFrame:
 
     return rows.where(_e(f"({d}) IS NOT NULL")).select(
         "row_id",
+        "file_id",
         _e(d).alias("report_date"),
         _e(_clean_or_null_sql("channel_name")).alias("clean_name"),
         _e(cells.blank_to_null_sql("platform_text")).alias("platform"),

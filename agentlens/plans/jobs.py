@@ -18,6 +18,7 @@ from agentlens import config
 from agentlens.functions import cells
 from agentlens.operators import cohorts, facts, kpis, manifest, platforms, quality, spine
 from agentlens.plans import report
+from agentlens.plans.fact_store import FactStore
 from agentlens.plans.pipeline import ReportFacts, ReportPipeline
 from agentlens.sources import catalog, raw_exports, sinks
 from agentlens.sources.tables import ExportTables, load_tables, table_path
@@ -34,6 +35,11 @@ def _pipeline(spark: SparkSession, source_dir: str, cfg: config.ReportConfig | N
     return ReportPipeline(_tables(spark, source_dir), cfg)
 
 
+def _named(spark: SparkSession, source_dir: str) -> ReportPipeline:
+    """A pipeline whose learned names are stored, so that Spark knows how many they are when it joins lines with them."""
+    return _pipeline(spark, source_dir).store_name_map(sinks.run_dir(spark, "names"))
+
+
 def _facts(
     spark: SparkSession,
     source_dir: str,
@@ -42,9 +48,22 @@ def _facts(
     job: str = "facts",
     needed: tuple[str, ...] | None = None,
 ) -> ReportFacts:
-    """The report's key-grain facts, written once under the run folder and read back."""
-    out = output_dir or sinks.run_dir(spark, job)
-    return _pipeline(spark, source_dir, cfg).store_name_map(out).report_facts().materialize(f"{out}/facts", needed)
+    """The report's key-grain facts, written once under the run folder and read back.
+
+    In an ``output_dir`` that is used again, they are kept by day, and only what changed is renewed.
+    """
+    p = _pipeline(spark, source_dir, cfg)
+    if output_dir:
+        return kept_facts(p, output_dir)
+    out = sinks.run_dir(spark, job)
+    return p.store_name_map(out).report_facts().materialize(f"{out}/facts", needed)
+
+
+def kept_facts(pipeline: ReportPipeline, output_dir: str) -> ReportFacts:
+    """The facts that ``output_dir`` keeps from run to run, brought up to date."""
+    store = FactStore(pipeline, f"{output_dir}/facts")
+    store.update()
+    return store.facts()
 
 
 # File catalog -----------------------------------------------------------------
@@ -212,7 +231,7 @@ STD_COLUMNS = {
 
 def std_agent_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Agent report lines typed, with resolved id, platform, department and converted amounts."""
-    return _pipeline(spark, source_dir).std_agent.select(*STD_COLUMNS["std_agent"])
+    return _named(spark, source_dir).std_agent.select(*STD_COLUMNS["std_agent"])
 
 
 def std_ops_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -222,7 +241,7 @@ def std_ops_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def std_daily_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily first-pay lines typed, with id from the id cell or the learned name map."""
-    return _pipeline(spark, source_dir).std_daily.select(*STD_COLUMNS["std_daily"])
+    return _named(spark, source_dir).std_daily.select(*STD_COLUMNS["std_daily"])
 
 
 def std_retention_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -308,17 +327,17 @@ def name_to_id(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def agent_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Agent measures per day, platform and agent id."""
-    return _pipeline(spark, source_dir).agent_daily
+    return _named(spark, source_dir).agent_daily
 
 
 def promotion_method(spark: SparkSession, source_dir: str) -> DataFrame:
     """Promotion-method tag of each agent key."""
-    return _pipeline(spark, source_dir).promotion
+    return _named(spark, source_dir).promotion
 
 
 def daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily first-pay totals per day and agent id."""
-    return _pipeline(spark, source_dir).daily_totals
+    return _named(spark, source_dir).daily_totals
 
 
 def primary_totals(spark: SparkSession, source_dir: str, primary_source: str = config.REFERRAL_ALL) -> DataFrame:
@@ -338,19 +357,19 @@ def platform_ltv_mean(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def platform_ltv_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """The platform's mean LTV beside every report key of that day and platform; null where there is none."""
-    p = _pipeline(spark, source_dir)
+    p = _named(spark, source_dir)
     return kpis.attach_platform_ltv(p.spine, p.platform_ltv_mean)
 
 
 def platform_daily_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each platform's day in one row: users, money, advertising cost and platform LTV."""
-    p = _pipeline(spark, source_dir)
+    p = _named(spark, source_dir)
     return platforms.platform_daily_report(p.agent_daily, p.std_cost, p.std_platform_ltv)
 
 
 def redelivery_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The agent figures that each re-delivered agent report changed."""
-    p = _pipeline(spark, source_dir)
+    p = _named(spark, source_dir)
     return platforms.redelivery_changes(catalog.export_versions(p.tables.export_files), p.files, p.std_agent)
 
 
@@ -372,7 +391,7 @@ def retention_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def agent_platform_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Agent ids on two or more platforms the same day."""
-    return facts.agent_platform_overlap(_pipeline(spark, source_dir).agent_daily)
+    return facts.agent_platform_overlap(_named(spark, source_dir).agent_daily)
 
 
 # Spine and look-backs ---------------------------------------------------------
@@ -380,12 +399,12 @@ def agent_platform_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_spine(spark: SparkSession, source_dir: str) -> DataFrame:
     """The report keys of every day with names filled in."""
-    return _pipeline(spark, source_dir).spine
+    return _named(spark, source_dir).spine
 
 
 def spine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day: spine keys, platforms, agents, keys by source, filled dimensions."""
-    return spine.spine_summary(_pipeline(spark, source_dir).spine)
+    return spine.spine_summary(_named(spark, source_dir).spine)
 
 
 def resolve_report_date(spark: SparkSession, source_dir: str, requested: _dt.date | None = None) -> DataFrame:
@@ -395,25 +414,25 @@ def resolve_report_date(spark: SparkSession, source_dir: str, requested: _dt.dat
 
 def ltv_asof(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per report key, the LTV of the latest cohort old enough for each age."""
-    p = _pipeline(spark, source_dir)
+    p = _named(spark, source_dir)
     return cohorts.ltv_asof(p.spine, p.cohort_dedup)
 
 
 def retention_history_mean(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per report key and retention kind, mean rates over all cohorts up to the day."""
-    p = _pipeline(spark, source_dir)
+    p = _named(spark, source_dir)
     return cohorts.retention_history_mean(p.spine, p.retention_sums)
 
 
 def preferred_retention_source(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per report day, the first retention kind with history."""
-    p = _pipeline(spark, source_dir)
+    p = _named(spark, source_dir)
     return cohorts.preferred_retention_source(p.std_retention, p.spine)
 
 
 def date_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per source kind and day."""
-    p = _pipeline(spark, source_dir)
+    p = _named(spark, source_dir)
     sources = {
         "agent": (p.agent_daily, "report_date"),
         "daily": (p.daily_totals, "report_date"),
@@ -428,7 +447,7 @@ def date_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def key_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day and join: keys on each side and on both."""
-    p = _pipeline(spark, source_dir)
+    p = _named(spark, source_dir)
     ad = p.agent_daily
     ct = p.cost_totals.where(F.col("grain") == "channel")
     pairs = {
@@ -459,7 +478,7 @@ def _kpis(spark: SparkSession, source_dir: str, *needed: str, cfg: config.Report
 
 def agent_cost_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cost attached to each report key by channel name, else the platform total."""
-    p = _pipeline(spark, source_dir)
+    p = _named(spark, source_dir)
     wide = kpis.attach_cost(p.spine, p.cost_totals)
     return wide.select(
         *KEY,
@@ -523,12 +542,13 @@ def daily_agent_report(
 ) -> DataFrame:
     """Build the report for the resolved day, write it with its rejects and profile, return it read back.
 
-    Only the report day's partition of ``<output_dir>/report`` is replaced.
+    Only the report day's partition of ``<output_dir>/report`` is replaced. A run in
+    the ``output_dir`` of earlier ones reads only the files that are new.
     """
     out = output_dir or sinks.run_dir(spark, "daily_agent_report")
-    p = _pipeline(spark, source_dir, cfg).store_name_map(out)
+    p = _pipeline(spark, source_dir, cfg)
     sinks.write_table(p.rejects, f"{out}/rejects")
-    f = p.report_facts().materialize(f"{out}/facts")
+    f = kept_facts(p, out) if output_dir else p.store_name_map(out).report_facts().materialize(f"{out}/facts")
     day = f.report_day(requested)
     if day is None:
         return report.empty_report(spark)
@@ -550,7 +570,7 @@ def range_agent_report(
     if start is not None and end is not None and start > end:
         return report.empty_report(spark)
     out = output_dir or sinks.run_dir(spark, "range_agent_report")
-    f = _facts(spark, source_dir, cfg, output_dir=out)
+    f = _facts(spark, source_dir, cfg, output_dir, "range_agent_report")
     sinks.write_report_days(report.range_agent_report(f, start, end), f"{out}/report", start, end)
     return sinks.read_report(spark, f"{out}/report", start, end)
 

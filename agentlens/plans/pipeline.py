@@ -47,7 +47,7 @@ class ReportPipeline:
 
     @cached_property
     def name_map(self) -> DataFrame:
-        return standardize.name_to_id(self.std_ops)
+        return standardize.name_to_id(standardize.named_ids(self.std_ops))
 
     def store_name_map(self, folder: str) -> "ReportPipeline":
         """Write the learned name map once under ``folder`` and use the stored copy from here on.
@@ -61,13 +61,27 @@ class ReportPipeline:
         self.__dict__["name_map"] = self.spark.read.parquet(path)
         return self
 
+    def with_stages(self, **stages: DataFrame) -> "ReportPipeline":
+        """The same pipeline with the named stages given, such as lines that are stored already."""
+        out = ReportPipeline(self.tables, self.cfg)
+        out.__dict__.update(stages)
+        return out
+
+    @cached_property
+    def agent_lines(self) -> DataFrame:
+        return standardize.agent_lines(self.tables.agent_report_rows, self.files)
+
     @cached_property
     def std_agent(self) -> DataFrame:
-        return standardize.std_agent_rows(self.tables.agent_report_rows, self.files, self.name_map, self.tables.dept_lookup)
+        return standardize.std_agent_rows(self.agent_lines, self.name_map, self.tables.dept_lookup)
+
+    @cached_property
+    def daily_lines(self) -> DataFrame:
+        return standardize.daily_lines(self.tables.daily_user_rows)
 
     @cached_property
     def std_daily(self) -> DataFrame:
-        return standardize.std_daily_rows(self.tables.daily_user_rows, self.name_map)
+        return standardize.std_daily_rows(self.daily_lines, self.name_map)
 
     @cached_property
     def std_retention(self) -> DataFrame:

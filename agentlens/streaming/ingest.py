@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from agentlens import config
 from agentlens.functions import cells
-from agentlens.operators import standardize
 from agentlens.plans import report
+from agentlens.plans.fact_store import FactStore
 from agentlens.plans.pipeline import ReportPipeline
 from agentlens.sources import catalog, sinks
 from agentlens.sources.tables import ExportTables, load_tables, table_path
@@ -89,30 +89,6 @@ def incremental_file_ingest(
     return _stored(spark, target).select("file_id", "path", "modified_at", "admitted_kind")
 
 
-def _changed_from(tables: ExportTables, file_ids: DataFrame):
-    """The earliest report or cohort day touched by the rows of ``file_ids`` (None when they have none)."""
-    dates = None
-    for df in tables.row_tables().values():
-        part = df.join(file_ids, "file_id", "left_semi").select(cells.parse_date("date_text").alias("d"))
-        dates = part if dates is None else dates.unionByName(part)
-    row = dates.agg(F.min("d").alias("d")).first()
-    return row["d"] if row else None
-
-
-def _renamed_from(tables: ExportTables, before: DataFrame, after: DataFrame):
-    """The earliest day with a line whose name means another agent id by the files ``after`` than by those ``before``."""
-    old, new = (
-        standardize.name_to_id(standardize.std_ops_rows(tables.ops_rows.join(files, "file_id", "left_semi"))) for files in (before, after)
-    )
-    names = old.select("clean_name", F.col("agent_id").alias("old_id")).join(new, "clean_name", "full")
-    names = names.where(~F.col("old_id").eqNullSafe(F.col("agent_id"))).select("clean_name")
-    rows = tables.agent_report_rows.select("date_text", "channel_name").unionByName(
-        tables.daily_user_rows.select("date_text", "channel_name")
-    )
-    rows = rows.select(cells.parse_date("date_text").alias("d"), cells.clean_name("channel_name").alias("clean_name"))
-    return rows.join(names, "clean_name", "left_semi").agg(F.min("d")).first()[0]
-
-
 def restate_report(
     spark: SparkSession,
     tables: ExportTables,
@@ -122,32 +98,25 @@ def restate_report(
 ) -> DataFrame:
     """Keep ``<output_dir>/report`` equal to the range report over the current delivery of every export.
 
-    Each micro-batch appends its deliveries, re-derives which delivery of
-    each identity is current, and recomputes the report from the earliest
-    day that a new or superseded file touches, or whose names mean other agents
-    now; days from then on are replaced, also those that lost all their rows. Running windows and look-backs always see the full current
-    history, so the result does not depend on how deliveries were batched.
+    Each micro-batch appends its deliveries and re-derives which delivery of
+    each identity is current. Lines of new files are typed and stored once; then
+    only the facts of days that a new or superseded file touches, or on which a
+    name means another agent now, are renewed (``FactStore``). The report is
+    written again from the first of these days on, as its running figures look
+    back; days that lost all their rows are emptied. The result does not depend
+    on how deliveries were batched.
     """
     delivered_path = f"{output_dir}/deliveries"
     report_path = f"{output_dir}/report"
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        new_ids = _append_new(batch, delivered_path, epoch).select("file_id")
+        _append_new(batch, delivered_path, epoch)
         delivered = _stored(spark, delivered_path)
-        versions = catalog.export_versions(delivered)
-        touched = versions.join(
-            versions.join(new_ids, "file_id", "left_semi").select("identity").distinct(), "identity", "left_semi"
-        ).select("file_id")
-        current = versions.where("is_current").select("file_id")
-        before = catalog.export_versions(delivered.join(new_ids, "file_id", "left_anti")).where("is_current").select("file_id")
-        starts = [_changed_from(tables, touched.unionByName(new_ids).distinct()), _renamed_from(tables, before, current)]
-        start = min(filter(None, starts), default=None)
-        if start is None:
-            return
-        cur_tables = tables.with_tables(export_files=delivered.select(*tables.export_files.columns)).only_files(current)
-        facts = ReportPipeline(cur_tables, cfg).report_facts().materialize(f"{output_dir}/facts/epoch={epoch}")
-        rows = report.range_agent_report(facts, start, None)
-        sinks.write_report_days(rows, report_path, start)
+        current = catalog.export_versions(delivered).where("is_current")
+        delivered_tables = tables.with_tables(export_files=delivered.select(*tables.export_files.columns))
+        store = FactStore(ReportPipeline(delivered_tables, cfg), f"{output_dir}/facts")
+        if days := store.update(current, run=epoch):
+            sinks.write_report_days(report.range_agent_report(store.facts(), days[0]), report_path, days[0])
 
     q = (
         delivery_stream(spark, deliveries, tables.export_files.schema)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 
 from agentlens import config
 from agentlens.plans import jobs, report
+from agentlens.plans.fact_store import FactStore
+from agentlens.plans.pipeline import ReportPipeline
 from agentlens.sources import sinks
 from agentlens.sources.tables import load_tables, table_path
 from agentlens.streaming import ingest
@@ -87,3 +90,30 @@ def test_sheet_has_headers_and_order(spark, landing):
     sheet = jobs.report_sheet(spark, landing)
     assert sheet.columns == [h for _, _, h in config.REPORT_COLUMNS]
     assert report.empty_report(spark).columns == [n for n, _, _ in config.REPORT_COLUMNS]
+
+
+def test_facts_are_renewed_only_on_days_that_a_new_file_touches(spark, landing, tmp_path):
+    def days(files, counting=None):
+        tables = load_tables(spark, landing)
+        some = tables.export_files.where(tables.export_files.file_id.isin(files))
+        counts = some.where(some.file_id.isin(counting)) if counting else None
+        store = FactStore(ReportPipeline(tables.with_tables(export_files=some)), str(tmp_path / "facts"))
+        return [d.day for d in store.update(counts)], {d.day: run for d, run in store.renewed_days().items()}
+
+    assert days([1]) == ([25, 26], {25: 0, 26: 0})
+    assert days([1]) == ([], {25: 0, 26: 0})
+    assert days([1, 3]) == ([27], {25: 0, 26: 0, 27: 1})
+    assert days([1, 3, 4]) == ([27], {25: 0, 26: 0, 27: 2})  # the name on the 27th means another agent now
+    assert days([1, 2, 3, 4], [2, 3, 4]) == ([25, 26], {25: 3, 26: 3, 27: 2})
+
+
+def test_report_of_kept_facts_equals_a_full_rebuild(spark, data_root, tmp_path):
+    source = str(data_root / "sf0.001")
+    tables = load_tables(spark, source)
+    most = tables.export_files.where("file_id % 7 != 0 OR path LIKE '%operation%'")
+    store = FactStore(ReportPipeline(tables.with_tables(export_files=most)), str(tmp_path / "out" / "facts"))
+    assert store.update()
+    kept, rebuilt = (jobs.range_agent_report(spark, source, output_dir=x).toPandas() for x in (str(tmp_path / "out"), None))
+    kept, rebuilt = (x.sort_values(list(config.REPORT_KEY)).reset_index(drop=True) for x in (kept, rebuilt))
+    assert len(store.renewed_days()) > 50
+    pd.testing.assert_frame_equal(kept, rebuilt, atol=0.011)  # sums of other parts round otherwise
