@@ -34,6 +34,24 @@ COST_MEASURE_ALIASES: dict[str, tuple[str, ...]] = {
     "withdrawals": ("提现金额", "withdrew", "withdrawal"),
 }
 
+# Header aliases of the other measures, in priority order.
+MEASURE_ALIASES: dict[str, tuple[str, ...]] = {
+    "registrations": ("注册人数", "新增注册", "注册"),
+    "active_users": ("活跃人数", "活跃"),
+    "depositors": ("充值人数", "付费人数"),
+    "deposits": ("充值金额", "付费金额", "金额", "总充值"),
+    "net_deposit": ("充提差", "充值提现差"),
+    "fp_users": ("首充人数", "首充人数（当日）"),
+    "fp_amount": ("首充金额", "首充金额（当日）", "首充付费金额", "当日首充金额"),
+    "active_depositors": ("活跃充值人数",),
+    "bet_amount": ("投注金额", "总投注额"),
+    "win_amount": ("中奖金额", "总中奖额"),
+    "bet_count": ("投注次数",),
+    "bettors": ("投注人数",),
+}
+# First-pay users as retention exports call them.
+COHORT_USER_ALIASES = ("首充人数", "firstpay_u")
+
 # Header that carries the raw channel name used for promotion tagging.
 CHANNEL_NAME_HEADER = "渠道名称"
 

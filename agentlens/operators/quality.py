@@ -149,6 +149,18 @@ def join_audit(spine_with_facts: DataFrame, agent_daily: DataFrame) -> DataFrame
     )
 
 
+def control_totals(written: dict, agent_facts: DataFrame, start=None, end=None) -> DataFrame:
+    """The sums of the agent facts of [start, end] beside those that were written: one row per measure.
+
+    They are equal up to the rounding of the report, unless a join has lost or doubled rows.
+    """
+    for bound, keep in ((start, "report_date >= DATE'{}'"), (end, "report_date <= DATE'{}'")):
+        agent_facts = agent_facts if bound is None else agent_facts.where(keep.format(bound))
+    measures = [m for m in written if m != "rows"]
+    pairs = [F.struct(F.lit(m).alias("measure"), F.coalesce(F.sum(m).cast("double"), F.lit(0.0)).alias("facts"), F.lit(written[m]).alias("report")) for m in measures]
+    return agent_facts.agg(F.array(*pairs).alias("pairs")).select(F.lit(written["rows"]).alias("report_rows"), F.inline("pairs"))
+
+
 _NUMERIC = (T.LongType, T.IntegerType, T.DoubleType, T.FloatType, T.DecimalType, T.ShortType)
 
 

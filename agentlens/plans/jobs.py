@@ -21,6 +21,7 @@ from agentlens.plans import report
 from agentlens.plans.fact_store import FactStore
 from agentlens.plans.pipeline import ReportFacts, ReportPipeline
 from agentlens.sources import catalog, raw_exports, sinks
+from agentlens.sources import raw_rows as raw_row_tables
 from agentlens.sources.tables import ExportTables, load_tables, table_path
 
 KEY = list(config.REPORT_KEY)
@@ -317,6 +318,23 @@ def workbook_ingest(spark: SparkSession, source_dir: str, output_dir: str | None
     return sinks.store_records(raw_exports.workbook_records(contents), output_dir or sinks.run_dir(spark, "workbook_ingest"))
 
 
+def raw_rows(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the records of all raw files into the columns of the row tables, and store each kind's in its own folder."""
+    out = output_dir or sinks.run_dir(spark, "raw_rows")
+    return _stored_raw_rows(_raw_records(spark, source_dir, f"{out}/records"), f"{out}/rows")
+
+
+def _raw_records(spark: SparkSession, source_dir: str, path: str) -> DataFrame:
+    contents = spark.read.parquet(table_path(source_dir, "export_contents"))
+    return sinks.store_records(raw_exports.csv_records(contents).unionByName(raw_exports.workbook_records(contents)), path)
+
+
+def _stored_raw_rows(records: DataFrame, path: str) -> DataFrame:
+    rows = raw_row_tables.raw_rows(records)
+    rows.write.mode("overwrite").partitionBy("kind").parquet(path)
+    return records.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 # Facts ------------------------------------------------------------------------
 
 
@@ -552,8 +570,8 @@ def daily_agent_report(
     day = f.report_day(requested)
     if day is None:
         return report.empty_report(spark)
-    sinks.write_report_days(report.range_agent_report(f, day, day), f"{out}/report", day, day)
-    written = sinks.read_report(spark, f"{out}/report", day, day)
+    written = _written(f, out, day, day)
+    sinks.write_sheet(report.with_sheet_headers(written.orderBy(*KEY)), f"{out}/sheet/report_date={day.isoformat()}")
     sinks.write_table(quality.column_profile(written), f"{out}/profile/report_date={day.isoformat()}")
     return written
 
@@ -571,12 +589,51 @@ def range_agent_report(
         return report.empty_report(spark)
     out = output_dir or sinks.run_dir(spark, "range_agent_report")
     f = _facts(spark, source_dir, cfg, output_dir, "range_agent_report")
-    sinks.write_report_days(report.range_agent_report(f, start, end), f"{out}/report", start, end)
-    return sinks.read_report(spark, f"{out}/report", start, end)
+    return _written(f, out, start, end)
+
+
+def _written(f: ReportFacts, out: str, start: _dt.date | None, end: _dt.date | None) -> DataFrame:
+    """The report of [start, end], written with its control totals and read back."""
+    seen = sinks.write_audited_report(report.range_agent_report(f, start, end), f"{out}/report", start, end)
+    sinks.write_table(quality.control_totals(seen, f.agent_facts, start, end), f"{out}/control_totals")
+    return sinks.read_report(f.spark, f"{out}/report", start, end)
+
+
+def raw_file_report(
+    spark: SparkSession,
+    source_dir: str,
+    start: _dt.date | None = None,
+    end: _dt.date | None = None,
+    output_dir: str | None = None,
+    cfg: config.ReportConfig | None = None,
+) -> DataFrame:
+    """The range report straight from raw CSV files and workbooks, delivered as a sheet.
+
+    Beside the report, ``output_dir`` gets the ``sheet`` (CSV, sorted by key), ``files_without_records`` with the reason for
+    each, the ``rejects``, and the control totals of the run: per day in ``join_audit``, as written in ``control_totals``.
+    """
+    if start is not None and end is not None and start > end:
+        return report.empty_report(spark)
+    out = output_dir or sinks.run_dir(spark, "raw_file_report")
+    contents, fx_rates, dept_lookup = (spark.read.parquet(table_path(source_dir, x)) for x in ("export_contents", "fx_rates", "dept_lookup"))
+    records = _raw_records(spark, source_dir, f"{out}/records")
+    without = raw_row_tables.files_without_records(contents, records, sinks.unreadable_files(spark, f"{out}/records"))
+    sinks.write_table(without, f"{out}/files_without_records")
+    rows = _stored_raw_rows(records, f"{out}/rows")
+    p = ReportPipeline(raw_row_tables.export_tables(contents, records, rows, fx_rates, dept_lookup), cfg).store_name_map(out)
+    sinks.write_table(p.rejects, f"{out}/rejects")
+    f = p.report_facts().materialize(f"{out}/facts")
+    sinks.write_table(quality.join_audit(f.spine_with_facts, f.agent_facts), f"{out}/join_audit")
+    written = _written(f, out, start, end)
+    sinks.write_sheet(report.with_sheet_headers(written.orderBy(*KEY)), f"{out}/sheet")
+    return written
 
 
 def report_sheet(spark: SparkSession, source_dir: str, requested: _dt.date | None = None) -> DataFrame:
-    """The daily report as it is handed out: sorted by platform and agent, under the sheet's own headers."""
+    """The daily report as it is handed out: sorted by platform and agent, under the sheet's own headers.
+
+    ``daily_agent_report`` writes the same sheet as CSV.
+    """
     rows = report.daily_agent_report(_facts(spark, source_dir, job="report_sheet"), requested)
     return report.with_sheet_headers(rows.orderBy(*KEY))
 

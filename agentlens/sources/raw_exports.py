@@ -13,8 +13,10 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from decimal import Decimal
+from itertools import batched
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -58,18 +60,21 @@ def workbook_records(contents: DataFrame) -> DataFrame:
     return _records(contents, "xlsx", workbook_rows)
 
 
-def _records(contents: DataFrame, extension: str, rows_of: Callable[[bytes], list[Cells]]) -> DataFrame:
+def _records(contents: DataFrame, extension: str, rows_of: Callable[[bytes], Iterable[Cells]]) -> DataFrame:
+    def found_in(content: bytes) -> Iterator[tuple[int | None, Cells | None, Cells | None, str | None]]:
+        try:
+            deque(rows_of(content), maxlen=0)  # a damaged file shows before its first record is handed over
+        except _DAMAGE as e:
+            return iter([(None, None, None, f"{type(e).__name__}: {e}")])
+        return _below_header(rows_of(content))
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 content_id, path, content = (column[i].as_py() for column in batch.columns)
-                try:
-                    found = list(_below_header(rows_of(content or b"")))
-                except _DAMAGE as e:
-                    found = [(None, None, None, f"{type(e).__name__}: {e}")]
-                for k in range(0, len(found), _BATCH):
-                    rows = [(content_id, path, *x) for x in found[k : k + _BATCH]]
-                    yield pa.RecordBatch.from_pylist([dict(zip(_PARSED_ARROW.names, x)) for x in rows], _PARSED_ARROW)
+                for found in batched(found_in(content or b""), _BATCH):
+                    rows = [dict(zip(_PARSED_ARROW.names, (content_id, path, *x))) for x in found]
+                    yield pa.RecordBatch.from_pylist(rows, _PARSED_ARROW)
 
     files = contents.where(catalog.is_data_file("path") & F.lower("path").endswith(f".{extension}"))
     parsed = files.select("content_id", "path", "content").mapInArrow(parse, _PARSED)
@@ -78,7 +83,7 @@ def _records(contents: DataFrame, extension: str, rows_of: Callable[[bytes], lis
     return parsed.select("content_id", kind.alias("kind"), "record_no", "header", "cells", "error")
 
 
-def _below_header(rows: list[Cells]) -> Iterator[tuple[int, Cells, Cells, None]]:
+def _below_header(rows: Iterable[Cells]) -> Iterator[tuple[int, Cells, Cells, None]]:
     """Number the records below the first row that isn't blank, and pad them to its length."""
     filled = (row for row in rows if any(cell and cell.strip() for cell in row))
     header = next(filled, [])
@@ -119,8 +124,11 @@ def _matches(pattern: re.Pattern, text: str) -> Iterator[tuple[str | None, ...]]
             return
 
 
-def workbook_rows(content: bytes) -> list[Cells]:
-    """The rows of a workbook's first sheet as text, from column A to the last filled cell."""
+def workbook_rows(content: bytes) -> Iterator[Cells]:
+    """The rows of a workbook's first sheet as text, from column A to the last filled cell.
+
+    The sheet is read row by row, so only its table of shared texts is held in memory.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         parts = set(book.namelist())
 
@@ -130,15 +138,31 @@ def workbook_rows(content: bytes) -> list[Cells]:
         workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
         first = workbook.find("{*}sheets/{*}sheet")
         if first is None:
-            return []
+            return
         link = next(value for name, value in first.attrib.items() if name.endswith("}id"))
         targets = {x.get("Id"): x.get("Target") for x in part("xl/_rels/workbook.xml.rels")}
-        sheet = ElementTree.fromstring(book.read(posixpath.normpath(posixpath.join("/xl", targets[link]))[1:]))
-        shared = [_rich_text(x) for x in part("xl/sharedStrings.xml").findall("{*}si")]
+        sheet = posixpath.normpath(posixpath.join("/xl", targets[link]))[1:]
+        texts = "xl/sharedStrings.xml"
+        shared = [_rich_text(x) for x in _elements(book, texts, "si")] if texts in parts else []
         dates = _date_styles(part("xl/styles.xml"))
-    settings = workbook.find("{*}workbookPr")
-    from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
-    return [_row(row, shared, dates, from_1904) for row in sheet.iterfind("{*}sheetData/{*}row")]
+        settings = workbook.find("{*}workbookPr")
+        from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+        for row in _elements(book, sheet, "row"):
+            yield _row(row, shared, dates, from_1904)
+
+
+def _elements(book: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
+    """All elements of a name in a part of a workbook, one after the other; each is let go before the next is read."""
+    above: list[ElementTree.Element] = []
+    with book.open(part) as file:
+        for event, element in ElementTree.iterparse(file, ("start", "end")):
+            if event == "start":
+                above.append(element)
+                continue
+            above.pop()
+            if element.tag.rpartition("}")[2] == name:
+                yield element
+                above[-1].clear()
 
 
 def _row(row: ElementTree.Element, shared: list[str], dates: list[bool], from_1904: bool) -> Cells:

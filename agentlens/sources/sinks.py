@@ -11,13 +11,17 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from agentlens import config
 from agentlens.sources.raw_exports import RECORD_SCHEMA, UNREADABLE
 
 
+#: Measures whose sums are compared between the facts and the written report.
+AUDITED = ("registrations", "deposits")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names; an error when it names none."""
     path = spark.conf.get("spark.checkpoint.dir", None)
@@ -67,6 +71,19 @@ def write_report_days(report: DataFrame, path: str, start=None, end=None) -> Non
     )
 
 
+def write_audited_report(report: DataFrame, path: str, start=None, end=None) -> dict:
+    """``write_report_days``, and the rows and the sums of AUDITED that Spark saw while it wrote them."""
+    seen = Observation("report")
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("double").alias(c) for c in AUDITED]
+    write_report_days(report.observe(seen, F.count("*").alias("rows"), *sums), path, start, end)
+    return seen.get
+
+
+def write_sheet(sheet: DataFrame, path: str) -> None:
+    """Write a sorted table as CSV under its own headers: one file, or for large ones several whose names have their order."""
+    sheet.write.mode("overwrite").option("header", True).csv(path)
+
+
 def read_report(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
     """Read a written report back in the report layout, optionally for [start, end] only."""
     df = _days(spark.read.schema(config.report_schema()).parquet(path), start, end).where("product IS NOT NULL")
@@ -95,3 +112,8 @@ def store_records(records: DataFrame, path: str) -> DataFrame:
     records.write.mode("overwrite").partitionBy("kind").parquet(path)
     stored = records.sparkSession.read.schema(RECORD_SCHEMA).parquet(path)
     return stored.where(~F.col("kind").eqNullSafe(UNREADABLE)).select("content_id", "kind", "record_no", "header", "cells")
+
+
+def unreadable_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files that ``store_records`` found unreadable: ``content_id`` and ``error``."""
+    return spark.read.schema(RECORD_SCHEMA).parquet(path).where(F.col("kind") == UNREADABLE).select("content_id", "error")

@@ -6,7 +6,10 @@ import datetime as dt
 
 import pytest
 
+from agentlens import config
 from agentlens.plans import jobs
+from agentlens.sources.raw_rows import raw_rows
+from agentlens.sources.tables import load_tables
 from tests.landing import ts, write_landing
 
 D = dt.date(2025, 10, 30)
@@ -149,3 +152,57 @@ def test_range_row_equals_daily_row(spark, golden_dir, golden_report, tmp_path_f
     rows = jobs.range_agent_report(spark, golden_dir, output_dir=out).collect()
     day_rows = {r["agent_id"]: r.asDict() for r in rows if r["report_date"] == D}
     assert day_rows == golden_report
+
+
+#: The columns of the landed tables below each header of the exports here.
+COLUMN_OF = dict(
+    zip(
+        [*AGENT_HEADER.split(","), "代理名称", "裂变类型", "2日留存", "3日留存", "首充", "考核2", "考核3", "考核7", "考核14", "考核15", "考核30", "消耗", "展示", "点击"],
+        ["date_text", "agent_id_text", "channel_name", "registrations", "active_users", "depositors", "deposits", "fp_users", "fp_amount"]
+        + ["withdrawals", "net_deposit", "agent_name", "referral_type", "ret_d1", "ret_d3", "ltv_d1", "ltv_d2", "ltv_d3", "ltv_d7", "ltv_d14"]
+        + ["ltv_d15", "ltv_d30", "spend", "impressions", "clicks"],
+        strict=True,
+    )
+)
+
+
+def test_report_from_raw_files_equals_that_from_landed_rows(spark, golden_dir, golden_report, tmp_path):
+    """The landed rows are written as CSV files, each below its own header, and read again."""
+    landed = load_tables(spark, golden_dir)
+    rows = [r.asDict() for table in landed.row_tables().values() for r in table.orderBy("line_no").collect()]
+    files = [(9, "downloads/P1/TT-P1-巴西-D1-代理报表-2025-10-31.csv", b""), (10, "downloads/x.xlsx", b"?"), (11, "downloads/x.csv", b"a\n1\n")]
+    for file in landed.export_files.collect():
+        lines = [[r[COLUMN_OF[h]] or "" for h in file.header.split(",")] for r in rows if r["file_id"] == file.file_id]
+        text = "\n".join(";".join(x) for x in [file.header.split(","), *lines])
+        files.append((file.file_id, file.path, text.encode("gbk" if file.file_id % 2 else "utf-8")))
+    source, out = tmp_path / "raw", tmp_path / "out"
+    spark.createDataFrame(files, "content_id bigint, path string, content binary").write.parquet(str(source / "export_contents.parquet"))
+    for name in ("fx_rates", "dept_lookup"):
+        getattr(landed, name).write.parquet(str(source / f"{name}.parquet"))
+    report = jobs.raw_file_report(spark, str(source), output_dir=str(out)).collect()
+    assert {r["agent_id"]: r.asDict() for r in report if r["report_date"] == D} == golden_report
+
+    sheet = spark.read.option("header", True).csv(str(out / "sheet"))
+    assert sheet.columns == [h for _, _, h in config.REPORT_COLUMNS]
+    assert [(r["日期"], r["总代号"]) for r in sheet.collect()] == sorted((str(r.report_date), str(r.agent_id)) for r in report)
+    totals = {r.measure: (r.report_rows, r.facts, r.report) for r in spark.read.parquet(str(out / "control_totals")).collect()}
+    assert totals == {"registrations": (len(report), 110.0, 110.0), "deposits": (len(report), 1500.0, 1500.0)}
+    without = {r.content_id: r.reason for r in spark.read.parquet(str(out / "files_without_records")).collect()}
+    assert without.pop(10).startswith("BadZipFile") and without == {9: "no records", 11: "unknown kind"}
+    assert {r.reason for r in spark.read.parquet(str(out / "rejects")).collect()} == {"summary"}
+
+
+def test_cells_go_to_the_column_of_the_first_alias(spark):
+    def row(kind, header, *cells):
+        return (1, kind, 1, header.split(","), list(cells))
+
+    records = spark.createDataFrame(
+        [row("agent", "date, 注册人数 ,注册,AGENTID,注册人数", "d", None, "2", "7", "3"), row("ret_play", "D1,D3,dt,firstpay_u", "1", "2", "d", "4"), row(None, "date", "d")],
+        "content_id bigint, kind string, record_no int, header array<string>, cells array<string>",
+    )
+    found = {r.kind: {k: v for k, v in r.asDict().items() if v is not None} for r in raw_rows(records).collect()}
+    ids = {"content_id": 1, "record_no": 1}
+    assert found == {
+        "agent": ids | {"kind": "agent", "date_text": "d", "registrations": "3", "agent_id_text": "7"},
+        "ret_play": ids | {"kind": "ret_play", "date_text": "d", "ret_d1": "1", "ret_d3": "2", "fp_users": "4"},
+    }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import tracemalloc
 import zipfile
 
 import pytest
@@ -60,8 +61,20 @@ def test_workbook_cells():
         '<c s="3"><v>1.50</v></c><c t="b"><v>1</v></c><c t="e"><v>#N/A</v></c><c t="str"><f>A1</f><v>made</v></c></row>'
     )
     want = [[None, " text ", None, "two runs\r"], [], ["in", "12", "2025-10-01 00:00:00", "2025-10-01 18:00:00", "1.5", "True", None, "made"]]
-    assert workbook_rows(workbook(rows, shared)) == want
-    assert workbook_rows(workbook(rows, shared, first="a")) == want
+    assert list(workbook_rows(workbook(rows, shared))) == want
+    assert list(workbook_rows(workbook(rows, shared, first="a"))) == want
+
+
+def test_large_workbooks_are_read_row_by_row():
+    def peak(count: int) -> int:
+        content = workbook("".join(f'<row><c><v>{i}</v></c><c t="str"><v>text {i}</v></c></row>' for i in range(count)))
+        tracemalloc.start()
+        assert sum(1 for _ in workbook_rows(content)) == count
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(100_000) < 1.5 * peak(5_000)
 
 
 def test_numbers_are_plain():
