@@ -11,6 +11,10 @@ retention means are equi-joins at key grain; everything keyed by
 (platform, agent_id) -- LTV look-backs, retention history, primary users and
 the running windows -- comes from one window pass over a single timeline of
 spine rows and per-day history rows, which needs one shuffle.
+
+A null platform is a value of its own: it counts as one of an agent's
+platforms, and its keys get the primary users and running figures of lines
+without a platform. Costs and LTV are never booked on it, so it gets none.
 """
 
 from __future__ import annotations

@@ -25,7 +25,7 @@ WITH catalog AS (
                          coalesce(CASE WHEN len(p) >= 8
                                        THEN strftime(try_strptime(p[6] || '-' || p[7] || '-' || p[8], '%Y-%m-%d'), '%Y-%m-%d')
                                   END, ''),
-                         '[^A-Za-z0-9\x{4e00}-\x{9fff}\-_.]', '_', 'g')
+                         '[^\p{L}\p{N}\-_.]', '_', 'g')
                 ELSE regexp_replace(path, ' \(\d+\)(\.[^./]*)$', '\1') END AS identity
     FROM parts
 )

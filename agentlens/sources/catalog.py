@@ -175,7 +175,7 @@ def file_info(export_files: DataFrame, fx_rates: DataFrame) -> DataFrame:
 
 
 def _sanitize_sql(e: str) -> str:
-    return f"regexp_replace({e}, {rx(r'[^A-Za-z0-9一-鿿\-_.]')}, '_')"
+    return f"regexp_replace({e}, {rx(r'[^\p{L}\p{N}\-_.]')}, '_')"
 
 
 def export_versions(export_files: DataFrame) -> DataFrame:
