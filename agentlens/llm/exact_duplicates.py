@@ -16,8 +16,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
     White space is `[\x20\x09-\x0D]`; a null text counts as empty. `docs` needs `doc_id` and `text`. Returns one
     row per row of `docs`: `doc_id`; `keep_id`, the doc_id in its group with the most code points in the original
-    text, the smallest of several; `group_size`; `kept`; `text_sha256` of the text without white space. Rows that
-    repeat both doc_id and text are counted in group_size and are kept or dropped together.
+    text, the smallest of several; `group_size`; `kept`; `text_sha256` of the text without white space. Of rows that
+    repeat a doc_id, the longest is kept; rows that repeat its length too are kept or dropped together.
 
     Texts are sorted into groups by their length and first bytes. A group of one, or one whose texts end within
     those bytes, is finished; the others are split by further bytes. A round counts its groups with partial sums
@@ -42,10 +42,11 @@ def _by_first_bytes(texts: DataFrame, width: int) -> DataFrame:
     if "text_sha256" not in texts.columns:
         texts = texts.withColumn("text_sha256", F.sha2("body", 256))
     texts = texts.withColumns({"bytes": F.octet_length("body"), "head": F.substring("body", 1, width)})
-    best = F.min(F.struct(-F.col("points"), F.col("doc_id").isNull(), "doc_id"))["doc_id"]
-    groups = texts.groupBy("bytes", "head").agg(F.count("*").alias("group_size"), best.alias("keep_id"))
+    best = F.min(F.struct((-F.col("points")).alias("shortness"), F.col("doc_id").isNull(), "doc_id"))
+    groups = texts.groupBy("bytes", "head").agg(F.count("*").alias("group_size"), best.alias("best"))
     open_group = (F.col("group_size") > 1) & (F.col("bytes") > width)
+    kept = F.col("doc_id").eqNullSafe(F.col("best.doc_id")) & (F.col("points") == -F.col("best.shortness"))
     return texts.join(groups, ["bytes", "head"]).select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256",
+        "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size", kept.alias("kept"), "text_sha256",
         F.when(open_group, F.col("body")).alias("body"), "points",
     )

@@ -29,19 +29,37 @@ def language_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     The sample is bounded: SAMPLE_DOCS documents a language, drawn by a hash of the doc_id, with SAMPLE_CHARS characters
     from the middle of each. It is small enough for the driver as long as there are some hundred languages at most.
     """
-    labelled = labelled.where("text is not null and lang is not null")
+    texts: dict[str, list[str]] = {}
+    for lang, text in _samples(labelled, 0):
+        texts.setdefault(lang, []).append(_letters(text))
+    return {lang: "\n".join(x).encode() for lang, x in texts.items()}
+
+
+def least_score(labelled: DataFrame, dictionaries: dict[str, bytes]) -> float:
+    """The score below which a margin is too narrow to tell a language, learned from a second sample of labelled documents.
+
+    It is half the least score of those documents whose language is told rightly and with any margin, so hardly any text in a
+    known language falls below it. Texts in others often do, as no dictionary suits them much better than the next.
+    """
+    names = sorted(dictionaries)
+    coders = _coders(tuple(dictionaries[x] for x in names))
+    found = [(lang, *_smallest(text, names, coders)) for lang, text in _samples(labelled, 1)]
+    return min((score for lang, told, score in found if lang == told and score > 0), default=0.0) / 2
+
+
+def _samples(labelled: DataFrame, number: int) -> list[tuple[str, str]]:
+    """Language and text of the first (0), second (1) or a later sample, in a fixed order. No document is in two of them."""
+    labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     counts = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
     draw = (F.shiftright(F.xxhash64("doc_id", F.lit("sample")), 33) + (1 << 30)) / (1 << 31)
     drawn = labelled.join(F.broadcast(counts), "lang").withColumn("draw", draw)  # a row for each language
-    drawn = drawn.where(F.col("draw") <= 2 * SAMPLE_DOCS / F.col("rows"))
+    last = (number + 1) * SAMPLE_DOCS
+    drawn = drawn.where(F.col("draw") <= 2 * last / F.col("rows"))
     start = F.greatest(F.lit(1), ((F.char_length("text") - SAMPLE_CHARS) / 2).cast("int"))
     sample = F.struct("draw", "doc_id", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("sample"))
-    drawn = drawn.select("lang", sample.alias("sample")).withColumn("rank", rank).where(F.col("rank") <= SAMPLE_DOCS)
-    texts: dict[str, list[str]] = {}
-    for lang, _, text in sorted(drawn.select("lang", "rank", "sample.text").collect()):
-        texts.setdefault(lang, []).append(_letters(text))
-    return {lang: "\n".join(x).encode() for lang, x in texts.items()}
+    drawn = drawn.select("lang", sample.alias("sample")).withColumn("rank", rank).where(F.col("rank").between(last - SAMPLE_DOCS + 1, last))
+    return [(lang, text) for lang, _, text in sorted(drawn.select("lang", "rank", "sample.text").collect())]
 
 
 def language_column(dictionaries: dict[str, bytes]):

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from agentlens.llm import queries
 from agentlens.llm.decontaminate import drop_contaminated
-from agentlens.llm.language import keep_identified, language_dictionaries
+from agentlens.llm.language import keep_identified, language_dictionaries, least_score
 from agentlens.llm.mixing import mixed_documents
 from agentlens.llm.simhash import drop_near_duplicates
 
 
 def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents without letters and those that no language fits better than another."""
-    return keep_identified(docs, language_dictionaries(docs))
+    """Drop the documents without letters and those that no language fits much better than the others."""
+    dictionaries = language_dictionaries(docs)
+    return keep_identified(docs, dictionaries, least_score(docs, dictionaries))
 
 
 def deduplicated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

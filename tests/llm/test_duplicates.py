@@ -102,6 +102,11 @@ def test_equal_texts_match_a_dictionary(spark):
             assert (rows[i].keep_id, rows[i].group_size, rows[i].kept, rows[i].text_sha256) == (keep, len(members), i == keep, digest)
 
 
+def test_the_longest_row_of_a_repeated_id_stays(spark):
+    rows = exact_duplicates(documents(spark, ["a b", "ab", "a  b", "ab"], ids=[1, 1, 2, 2])).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in rows) == [(1, 2, 4, False)] * 2 + [(2, 2, 4, False), (2, 2, 4, True)]
+
+
 def test_lines_match_all_pairs(spark):
     draw = random.Random(5)
     words = ["".join(draw.choices("abcdefghijklmnop", k=draw.randint(3, 9))) for _ in range(300)]
@@ -168,6 +173,7 @@ def test_lines_just_similar_enough_are_found(spark):
 
 def test_documents_lose_repeated_lines_only(spark):
     docs = documents(spark, ["Same line here, word for word\nfirst", "second\n\nsame line here, word for word\n", None, ""])
+    docs = docs.withColumnsRenamed({"size": "gone", "part": "gone_id"})
     out = line_duplicates.drop_duplicate_lines(docs)
     assert out.columns == docs.columns
     assert {r.doc_id: r.text for r in out.collect()} == {0: "Same line here, word for word\nfirst", 1: "second\n\n", 2: None, 3: ""}
