@@ -279,7 +279,7 @@ def row_rejects(spark: SparkSession, source_dir: str, output_dir: str | None = N
 
 
 def export_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the ten standard source tables and the rejects table; return one row per written table."""
+    """Write the eleven standard source tables and the rejects table; return one row per written table."""
     out = output_dir or sinks.run_dir(spark, "export_ingest")
     p = _pipeline(spark, source_dir).store_name_map(out)
     written = {
