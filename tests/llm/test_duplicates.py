@@ -171,6 +171,13 @@ def test_lines_just_similar_enough_are_found(spark):
     assert sum(r.keep_doc_id == r.doc_id - 1000 for r in rows) >= 985
 
 
+def test_signatures_do_not_depend_on_the_parts_of_a_line(monkeypatch):
+    lines = ["", "ab", "é" * 7, "\ud800 odd", *(prose(random.Random(i), 60, "abcdefgh") for i in range(5)), "x"]
+    whole = line_duplicates._signatures(lines)
+    monkeypatch.setattr(line_duplicates, "CHARS", 16)
+    assert (line_duplicates._signatures(lines) == whole).all()
+
+
 def test_documents_lose_repeated_lines_only(spark):
     docs = documents(spark, ["Same line here, word for word\nfirst", "second\n\nsame line here, word for word\n", None, ""])
     docs = docs.withColumnsRenamed({"size": "gone", "part": "gone_id"})
