@@ -61,6 +61,16 @@ class ReportPipeline:
         self.__dict__["name_map"] = self.spark.read.parquet(path)
         return self
 
+    def store_agent_daily(self, folder: str) -> "ReportPipeline":
+        """Write the agents' daily totals once under ``folder`` and use the stored copy from here on.
+
+        The spine reads them three times, and would parse all agent lines each time. Call it before the spine is first used.
+        """
+        path = f"{folder.rstrip('/')}/agent_daily"
+        self.agent_daily.write.mode("overwrite").parquet(path)
+        self.__dict__["agent_daily"] = self.spark.read.parquet(path)
+        return self
+
     def with_stages(self, **stages: DataFrame) -> "ReportPipeline":
         """The same pipeline with the named stages given, such as lines that are stored already."""
         out = ReportPipeline(self.tables, self.cfg)
