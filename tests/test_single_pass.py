@@ -20,7 +20,7 @@ def landing(spark, tmp_path_factory):
     return write_landing(spark, tmp_path_factory.mktemp("landing"), export_files=files, agent_report_rows=agents, ad_cost_rows=costs)
 
 
-@pytest.mark.parametrize("job", [jobs.cohort_payback, jobs.build_spine, jobs.agent_cost_join, jobs.key_overlap])
+@pytest.mark.parametrize("job", [jobs.cohort_payback, jobs.build_spine, jobs.agent_cost_join, jobs.key_overlap, jobs.spine_summary])
 def test_agent_lines_are_parsed_once(spark, landing, job):
     result = job(spark, landing)
     assert not [x for x in result.inputFiles() if "agent_report_rows" in x]
