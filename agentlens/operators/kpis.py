@@ -100,13 +100,16 @@ def attach_timeline(wide: DataFrame, cohort_dedup: DataFrame, ret_sums: DataFram
     return out.where(F.col(cohorts.PROBE)).drop(cohorts.PROBE, "_deposits0", "_spend0")
 
 
-def attach_coarse_retention(wide: DataFrame, ret_sums: DataFrame) -> DataFrame:
-    """Retention history means per agent id (all platforms) and per platform (all agents)."""
+def attach_coarse_retention(wide: DataFrame, ret_sums: DataFrame, spine: DataFrame) -> DataFrame:
+    """Retention history means per agent id (all platforms) and per platform (all agents).
+
+    ``spine`` has the keys of ``wide``, from before anything was joined to them, so that no join is done again for them.
+    """
     by_agent = cohorts.running_retention_means(
-        wide.select("agent_id", "report_date"), cohorts.sums_of_grain(ret_sums, "a"), ["agent_id"], "_a"
+        spine.select("agent_id", "report_date"), cohorts.sums_of_grain(ret_sums, "a"), ["agent_id"], "_a"
     )
     by_platform = cohorts.running_retention_means(
-        wide.select("platform", "report_date").where(F.col("platform").isNotNull()),
+        spine.select("platform", "report_date").where(F.col("platform").isNotNull()),
         cohorts.sums_of_grain(ret_sums, "p"),
         ["platform"],
         "_p",
@@ -133,10 +136,11 @@ def report_measures(
         primary_totals = primary_totals.where(F.col("report_date") <= e)
         daily_totals = daily_totals.where(F.col("report_date") <= e)
         cost_totals = cost_totals.where(F.col("report_date") <= e)
+    spine = wide
     wide = attach_daily(wide, daily_totals)
     wide = attach_cost(wide, cost_totals)
     wide = attach_timeline(wide, cohort_dedup, ret_sums, primary_totals)
-    wide = attach_coarse_retention(wide, ret_sums)
+    wide = attach_coarse_retention(wide, ret_sums, spine)
     return wide
 
 

@@ -20,8 +20,15 @@ def landing(spark, tmp_path_factory):
     return write_landing(spark, tmp_path_factory.mktemp("landing"), export_files=files, agent_report_rows=agents, ad_cost_rows=costs)
 
 
-@pytest.mark.parametrize("job", [jobs.cohort_payback, jobs.build_spine, jobs.agent_cost_join, jobs.key_overlap, jobs.spine_summary])
+@pytest.mark.parametrize("job", [jobs.build_spine, jobs.spine_summary, jobs.agent_cost_join, jobs.key_overlap, jobs.cohort_payback])
 def test_agent_lines_are_parsed_once(spark, landing, job):
     result = job(spark, landing)
     assert not [x for x in result.inputFiles() if "agent_report_rows" in x]
     assert result.count() > 0 or job is jobs.cohort_payback
+
+
+def test_costs_are_joined_once_for_the_report(spark, landing, capsys):
+    capsys.readouterr()
+    jobs._kpis(spark, landing, "cost_totals").explain()
+    scans = [x for x in capsys.readouterr().out.splitlines() if "FileScan" in x and "match_key" in x]
+    assert len(scans) == 2  # by channel and by platform
