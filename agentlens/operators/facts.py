@@ -26,14 +26,18 @@ def first_seen(name: str, order: tuple[str, ...] = SOURCE_ORDER) -> Column:
 
 
 def _promotion_aggs() -> list[Column]:
-    lower = "lower(coalesce(agent_name, ''))"
     flags = [
-        F.expr(f"bool_or(has_channel_header AND {cells.contains_any_sql(lower, words)})").alias(f"_promo_{i}")
+        F.expr(f"bool_or(has_channel_header AND {cells.contains_any_sql('_lower_name', words)})").alias(f"_promo_{i}")
         for i, (_, words) in enumerate(config.PROMOTION_KEYWORDS)
     ]
     return [F.expr("count_if(has_channel_header)").alias("_promo_rows"), *flags]
 
 
+def _with_lower_name(std_agent: DataFrame) -> DataFrame:
+    """The lines with their name in lower case, made once for all keywords."""
+    return std_agent.withColumn("_lower_name", F.lower(F.coalesce("agent_name", F.lit(""))))
+
+
 def _promotion_label() -> Column:
     labels = F.concat_ws(
         "+", *[F.when(F.col(f"_promo_{i}"), F.lit(label)) for i, (label, _) in enumerate(config.PROMOTION_KEYWORDS)]
@@ -52,7 +56,8 @@ def agent_daily(std_agent: DataFrame, with_promotion: bool = False) -> DataFrame
     aggregation, saving a second pass and shuffle over the agent lines.
     """
     extra = _promotion_aggs() if with_promotion else []
-    out = std_agent.groupBy(*KEY).agg(
+    lines = _with_lower_name(std_agent) if with_promotion else std_agent
+    out = lines.groupBy(*KEY).agg(
         first_seen("agent_name").alias("agent_name"),
         first_seen("department").alias("department"),
         *[F.sum(c).alias(c) for c in config.AGENT_COUNTS],
@@ -73,7 +78,7 @@ def promotion_method(std_agent: DataFrame) -> DataFrame:
     those gets ''. Each label is a ``bool_or`` so the tag is built from
     partial aggregates, without collecting the names.
     """
-    agg = std_agent.groupBy(*KEY).agg(*_promotion_aggs())
+    agg = _with_lower_name(std_agent).groupBy(*KEY).agg(*_promotion_aggs())
     return agg.select(*KEY, _promotion_label().alias("promotion_method"))
 
 
