@@ -112,20 +112,15 @@ def _matrix(lists: pa.ListArray, kind: type) -> np.ndarray:
 def _matches(anchors: DataFrame, packs: DataFrame, count: int, least_percent: int) -> DataFrame:
     """The best `count` matches in each pack for each anchor and each of its limits, or of its own label if it has no limits.
 
-    Packs are dealt to groups, and every group of anchors meets every group of vectors.
+    No pack is copied before it meets another, so what Spark sends to all tasks is never more than the anchors themselves.
     """
     anchors = stored(_packed(anchors))
-    rows, columns = (max(1, x.count()) for x in (anchors, packs))
-
-    def dealt(table: DataFrame, name: str, own: str, groups: int, other: str, others: int) -> DataFrame:
-        draw = F.pmod(F.xxhash64("ids"), F.lit(groups)).cast("int").alias(own)
-        return table.select(draw, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other), F.struct("*").alias(name))
 
     @F.arrow_udf(MATCHES)
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array([_compared(a.as_py(), b.as_py(), count, least_percent) for a, b in zip(left, right, strict=True)], MATCHES_ARROW)
 
-    pairs = dealt(packs, "b", "column", columns, "row", rows).join(dealt(anchors, "a", "row", rows, "column", columns), ["row", "column"])
+    pairs = packs.select(F.struct("*").alias("b")).crossJoin(anchors.select(F.struct("*").alias("a")))
     return pairs.select(F.explode(compare("a", "b")).alias("match")).select("match.*")
 
 

@@ -152,6 +152,19 @@ def test_hard_negatives_are_those_of_all_pairs(spark, monkeypatch, pack, bucket)
     assert {tuple(r) for r in found} == want
 
 
+def test_anchors_are_not_copied_for_each_pack(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "PACK_ROWS", 10)
+    draw = np.random.default_rng(4)
+    rows = [(i, i % 3, draw.normal(size=256).tolist()) for i in range(1000)]
+    usable = hard_negatives.scaled_vectors(spark.createDataFrame(rows, "vec_id bigint, label int, embedding array<float>"), "embedding")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "5m")  # the anchors take 0.1 MB
+    try:
+        found = hard_negatives.hard_negatives(usable, F.col("vec_id") % 10 == 0).select("anchor_id").distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert found == 100
+
+
 def test_hard_negatives_of_odd_vectors(spark):
     rows = [(0, 1, [1.0, 2.0]), (1, 1, [1.0]), (2, 2, [1.0, 0.0, 5.0]), (3, 2, []), (4, 1, [3e38, 3e38]), (5, 2, [3e38, 3e38])]
     table = spark.createDataFrame(rows, "vec_id bigint, label int, embedding array<double>")
