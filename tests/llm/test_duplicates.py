@@ -6,8 +6,10 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from agentlens.llm import line_duplicates, simhash
 from agentlens.llm.components import connected_components
@@ -178,6 +180,29 @@ def test_signatures_do_not_depend_on_the_parts_of_a_line(monkeypatch):
     assert (line_duplicates._signatures(lines) == whole).all()
 
 
+def test_few_texts_without_a_partner_are_shuffled(spark):
+    lines = spark.range(20_000).select(F.xxhash64("id").alias("hash"), "id")
+    found = {r.id for r in line_duplicates._marked(lines, lines.where("id % 100 = 0").select("hash")).collect()}
+    assert set(range(0, 20_000, 100)) <= found
+    assert len(found) < 220
+
+
+def test_sketches_allow_all_similar_lines(spark):
+    draw = random.Random(9)
+    lines = [prose(draw, draw.randint(1, 200)) for _ in range(300)]
+    pairs = [(a, a[:i] + "x" * draw.randint(0, 9) + a[i:]) for a in lines for i in [draw.randrange(len(a))]] + list(zip(lines, lines[1:]))
+    rows = pa.RecordBatch.from_pydict({"key": list(range(2 * len(pairs))), "hash": list(range(2 * len(pairs))), "line": [x for pair in pairs for x in pair]})
+    sketched = next(line_duplicates._with_sketches(iter([rows]))).to_pylist()
+    sets = [{x[i : i + 5] for i in range(len(x) - 4)} or {x} for pair in pairs for x in pair]
+    assert [x["size"] for x in sketched] == [len(x) for x in sets]
+    line = "struct<key: bigint, size: int, sketch: array<bigint>>"
+    table = spark.createDataFrame([(i, sketched[2 * i], sketched[2 * i + 1]) for i in range(len(pairs))], f"id int, x {line}, y {line}")
+    possible = {r.id for r in table.where(line_duplicates._possible(0.8)).collect()}
+    similar = {i for i in range(len(pairs)) if len(sets[2 * i] & sets[2 * i + 1]) >= 0.8 * len(sets[2 * i] | sets[2 * i + 1])}
+    assert similar <= possible
+    assert len(possible) < 450  # most pairs of other texts are told apart without them
+
+
 def test_documents_lose_repeated_lines_only(spark):
     docs = documents(spark, ["Same line here, word for word\nfirst", "second\n\nsame line here, word for word\n", None, ""])
     docs = docs.withColumnsRenamed({"size": "gone", "part": "gone_id"})
