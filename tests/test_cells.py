@@ -30,6 +30,14 @@ def test_names(spark):
     assert clean == ["a", "a", "a(1)", "a", "a(1）", "a(x)", "b", ""]
 
 
+def test_plain_cells_with_line_ends(spark):
+    ends = ["\n", "\r\n", "\x85", "\u2028"]
+    assert _eval(spark, cells.parse_date, [f"2025-10-30{x}" for x in ends]) == [dt.date(2025, 10, 30)] * 4
+    assert _eval(spark, cells.amount, [f"1.5{x}" for x in ends]) == [1.5] * 4
+    assert _eval(spark, cells.id_cell, [*(f"12{x}" for x in ends), "9" * 19, "0" * 20 + "7"]) == [12] * 4 + [None, 7]
+    assert _eval(spark, cells.clean_name, ["a（1） (2)", "a（1）（2）(3)", "a(1)（2）", "（1）(2)b"]) == ["a", "a（1）", "a(1)", "（1）(2)b"]
+
+
 def test_stable_ids(spark):
     assert _eval(spark, cells.stable_id, ["abc", "", "ABC"]) == [2416005272, None, _eval(spark, cells.stable_id, ["ABC"])[0]]
     assert _eval(spark, cells.stable_id, ["abc"])[0] != _eval(spark, cells.stable_id, ["ABC"])[0]
