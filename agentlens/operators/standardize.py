@@ -12,6 +12,8 @@ derived column is one SQL expression from ``agentlens.functions.cells``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,14 @@ def _with_file(rows: DataFrame, files: DataFrame, *cols: str) -> DataFrame:
     return rows.join(files.select("file_id", *cols), "file_id", "left")
 
 
+def _each_sql(columns: list[str], parse: Callable[[str], str]) -> str:
+    """The cells of some columns, read by the rule ``parse``, as an array.
+
+    With an expression for each column, the code that Spark generates gets too long for the JVM to compile, and runs far slower.
+    """
+    return f"transform(array({', '.join(columns)}), cell -> {parse('cell')})"
+
+
 def _clean_or_null_sql(c: str) -> str:
     return f"CASE WHEN {c} IS NOT NULL THEN {cells.clean_name_sql(c)} END"
 
@@ -88,7 +98,14 @@ def agent_lines(agent_rows: DataFrame, files: DataFrame) -> DataFrame:
     They depend on their own file alone, so they can be stored while names are still being learned.
     """
     rows = _with_file(agent_rows, files, "file_platform", "fx_rate", "header_names")
-    rows = rows.select("*", _e(_clean_or_null_sql("channel_name")).alias("clean_name"), _e(cells.parse_date_sql("date_text")).alias("report_date"))
+    measures = [*config.AGENT_COUNTS, *config.AGENT_AMOUNTS]
+    number = {c: f"numbers[{i}]" for i, c in enumerate(measures)}
+    rows = rows.select(
+        "*",
+        _e(_clean_or_null_sql("channel_name")).alias("clean_name"),
+        _e(cells.parse_date_sql("date_text")).alias("report_date"),
+        _e(_each_sql(measures, cells.parse_number_sql)).alias("numbers"),
+    )
     platform = f"coalesce(file_platform, CASE WHEN clean_name IS NOT NULL THEN {cells.token_sql(cells.channel_tokens_sql('clean_name'), 0)} END)"
     fx = f"coalesce(fx_rate, CAST({config.DEFAULT_FX_RATE!r} AS DOUBLE))"
     return rows.where("report_date IS NOT NULL").select(
@@ -100,8 +117,8 @@ def agent_lines(agent_rows: DataFrame, files: DataFrame) -> DataFrame:
         _e(cells.id_cell_sql("agent_id_text")).alias("cell_id"),
         F.col("channel_name").alias("agent_name"),
         "clean_name",
-        *[_e(cells.count_sql(c)).alias(c) for c in config.AGENT_COUNTS],
-        *[_e(f"{cells.amount_sql(c)} / {fx}").alias(c) for c in config.AGENT_AMOUNTS],
+        *[_e(f"coalesce(try_cast({number[c]} AS BIGINT), CAST(0 AS BIGINT))").alias(c) for c in config.AGENT_COUNTS],
+        *[_e(f"coalesce({number[c]}, CAST(0 AS DOUBLE)) / {fx}").alias(c) for c in config.AGENT_AMOUNTS],
         _e(f"array_contains(header_names, {lit(config.CHANNEL_NAME_HEADER)})").alias("has_channel_header"),
     )
 
@@ -155,7 +172,8 @@ def std_retention_rows(retention_rows: DataFrame, files: DataFrame) -> DataFrame
         f"(NOT array_contains(header_names, {lit(config.REFERRAL_TYPE_HEADER)}) "
         f"OR coalesce({cells.utrim_sql('referral_type')}, '') = {lit(config.REFERRAL_ALL)})"
     )
-    return rows.where(_e(keep)).select(
+    rates = _each_sql([f"ret_d{n}" for n in config.RETENTION_AGES], cells.retention_cell_sql)
+    return rows.where(_e(keep)).withColumn("rates", _e(rates)).select(
         "row_id",
         "file_id",
         "line_no",
@@ -164,7 +182,7 @@ def std_retention_rows(retention_rows: DataFrame, files: DataFrame) -> DataFrame
         _e(_COHORT_PLATFORM).alias("platform"),
         _e(_COHORT_AGENT).alias("agent_id"),
         _e(cells.count_sql("fp_users")).alias("fp_users"),
-        *[_e(cells.retention_cell_sql(f"ret_d{n}")).alias(f"ret_d{n}") for n in config.RETENTION_AGES],
+        *[F.col("rates")[i].alias(f"ret_d{n}") for i, n in enumerate(config.RETENTION_AGES)],
     )
 
 
@@ -191,13 +209,14 @@ def std_fpltv_rows(fpltv_rows: DataFrame, files: DataFrame) -> DataFrame:
     """First-pay LTV lines with a cohort date: platform, id from the id cell only, seven ages."""
     rows = _with_file(fpltv_rows, files, "file_platform")
     d = cells.parse_date_sql("date_text")
-    return rows.where(_e(f"({d}) IS NOT NULL")).select(
+    values = _each_sql([f"ltv_d{n}" for n in config.FPLTV_AGES], cells.ltv_cell_sql)
+    return rows.where(_e(f"({d}) IS NOT NULL")).withColumn("ages", _e(values)).select(
         "row_id",
         "file_id",
         _e(d).alias("cohort_date"),
         _e(_COHORT_PLATFORM).alias("platform"),
         _e(cells.id_cell_sql("agent_id_text")).alias("agent_id"),
-        *[_e(cells.ltv_cell_sql(f"ltv_d{n}")).alias(f"ltv_d{n}") for n in config.FPLTV_AGES],
+        *[F.col("ages")[i].alias(f"ltv_d{n}") for i, n in enumerate(config.FPLTV_AGES)],
     )
 
 

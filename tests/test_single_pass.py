@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from agentlens.plans import jobs
@@ -32,3 +34,16 @@ def test_costs_are_joined_once_for_the_report(spark, landing, capsys):
     jobs._kpis(spark, landing, "cost_totals").explain()
     scans = [x for x in capsys.readouterr().out.splitlines() if "FileScan" in x and "match_key" in x]
     assert len(scans) == 2  # by channel and by platform
+
+
+@pytest.mark.parametrize("stage", ["agent_lines", "std_agent", "std_fpltv"])
+def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, landing, capsys, stage):
+    table = getattr(jobs._pipeline(spark, landing), stage)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the code is only known after a run
+    try:
+        capsys.readouterr()
+        table.explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # bytes; longer methods are interpreted
