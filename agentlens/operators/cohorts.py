@@ -105,9 +105,10 @@ def sums_of_grain(sums: DataFrame, grain: str) -> DataFrame:
 def running_retention_means(probes: DataFrame, sums: DataFrame, keys: list[str], suffix: str) -> DataFrame:
     """For each probe (keys, report_date): running retention line counts and sums over history <= that day.
 
-    ``sums`` holds per-day sums at the grain of ``keys``.
+    ``sums`` holds per-day sums at the grain of ``keys``. Probes whose keys have no history at all get no row.
     """
-    timeline = probes.select(*keys, "report_date").distinct().withColumn(PROBE, F.lit(True))
+    known = probes.select(*keys, "report_date").join(sums.select(*keys).distinct(), keys, "left_semi")
+    timeline = known.distinct().withColumn(PROBE, F.lit(True))
     timeline = timeline.unionByName(sums.withColumn(PROBE, F.lit(False)), allowMissingColumns=True)
     return timeline.select(*keys, "report_date", PROBE, *retention_running_columns(_day_order(keys), suffix)).where(
         F.col(PROBE)

@@ -14,7 +14,7 @@ the raw exports.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from agentlens import config
 from agentlens.operators import cohorts, facts, spine, standardize
-from agentlens.sources import catalog
+from agentlens.sources import catalog, sinks
 from agentlens.sources.tables import ExportTables
 
 
@@ -172,10 +172,6 @@ class ReportPipeline:
         )
 
 
-#: The facts whose keys get a report row.
-SPINE_FACTS = ("agent_facts", "retention_sums", "cohort_dedup")
-
-
 @dataclass(frozen=True)
 class ReportFacts:
     agent_facts: DataFrame
@@ -194,21 +190,24 @@ class ReportFacts:
     def materialize(self, folder: str, needed: tuple[str, ...] | None = None) -> "ReportFacts":
         """Write the fact tables under ``folder`` and return the facts read back from there.
 
-        With ``needed``, only the facts that make up the spine and the named ones are
+        With ``needed``, only the agent facts, the keys of cohorts and the named facts are
         built; the others are empty, so that Spark drops their joins from the plan.
         """
         stored = {}
+        folder = folder.rstrip("/")
         for f in fields(self):
             if f.name == "cfg":
                 continue
             table = getattr(self, f.name)
-            if needed is not None and f.name not in (*SPINE_FACTS, *needed):
+            if needed is not None and f.name not in ("agent_facts", *needed):
                 stored[f.name] = table.limit(0)
                 continue
-            path = f"{folder.rstrip('/')}/{f.name}"
-            table.write.mode("overwrite").parquet(path)
-            stored[f.name] = self.spark.read.parquet(path)
-        return ReportFacts(cfg=self.cfg, **stored)
+            stored[f.name] = sinks.write_table(table, f"{folder}/{f.name}")
+        out = ReportFacts(cfg=self.cfg, **stored)
+        if needed is not None:
+            keys = replace(self, **{name: stored[name] for name in needed}).cohort_keys
+            out.__dict__["cohort_keys"] = sinks.write_table(keys.distinct(), f"{folder}/cohort_keys")
+        return out
 
     @cached_property
     def cohort_keys(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that need the agent lines or the costs in several places take them from one stored table."""
+"""Jobs that need the agent lines or the costs in several places take them from one stored table, and join no more than they show."""
 
 from __future__ import annotations
 
@@ -36,6 +36,13 @@ def test_costs_are_joined_once_for_the_report(spark, landing, capsys):
     assert len(scans) == 2  # by channel and by platform
 
 
+@pytest.mark.parametrize("job", [jobs.net_deposit_kpis, jobs.referral_share, jobs.month_spend, jobs.ltv_columns])
+def test_retention_is_joined_only_where_it_shows(spark, landing, job):
+    result = job(spark, landing)
+    assert not [x for x in result.inputFiles() if "retention_sums" in x]
+    assert result.count() == 1
+
+
 @pytest.mark.parametrize("stage", ["agent_lines", "std_agent", "std_fpltv"])
 def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, landing, capsys, stage):
     table = getattr(jobs._pipeline(spark, landing), stage)
