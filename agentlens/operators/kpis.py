@@ -125,8 +125,12 @@ def report_measures(
     ret_sums: DataFrame,
     primary_totals: DataFrame,
     end=None,
+    start=None,
 ) -> DataFrame:
-    """The wide per-key frame with every input of the report's ratios, for all days <= ``end``."""
+    """The wide per-key frame with every input of the report's ratios, for the days of [start, end] (either bound optional).
+
+    Running figures look back before ``start``, but only for the platforms and agents that have a row from then on.
+    """
     wide = spine_with_facts
     if end is not None:
         e = F.lit(end).cast("date")
@@ -137,11 +141,17 @@ def report_measures(
         daily_totals = daily_totals.where(F.col("report_date") <= e)
         cost_totals = cost_totals.where(F.col("report_date") <= e)
     spine = wide
+    if start is not None:
+        spine = spine.where(F.col("report_date") >= F.lit(start).cast("date"))
+        shown = spine.select(F.col("platform").alias("_platform"), F.col("agent_id").alias("_agent_id")).distinct()
+        same = F.col("platform").eqNullSafe(F.col("_platform")) & (F.col("agent_id") == F.col("_agent_id"))
+        wide = wide.join(shown, same, "left_semi")
     wide = attach_daily(wide, daily_totals)
     wide = attach_cost(wide, cost_totals)
     wide = attach_timeline(wide, cohort_dedup, ret_sums, primary_totals)
-    wide = attach_coarse_retention(wide, ret_sums, spine)
-    return wide
+    if start is not None:
+        wide = wide.where(F.col("report_date") >= F.lit(start).cast("date"))
+    return attach_coarse_retention(wide, ret_sums, spine)
 
 
 def base_columns() -> dict[str, str]:

@@ -24,12 +24,9 @@ REPORT_NAMES = [n for n, _, _ in config.REPORT_COLUMNS]
 def report_kpis(f: ReportFacts, start=None, end=None) -> DataFrame:
     """Unrounded per-key measures and ratios for spine days in [start, end] (either bound optional)."""
     wide = kpis.report_measures(
-        f.spine_with_facts, f.daily_totals, f.cost_totals, f.cohort_dedup, f.retention_sums, f.primary_totals, end=end
+        f.spine_with_facts, f.daily_totals, f.cost_totals, f.cohort_dedup, f.retention_sums, f.primary_totals, end, start
     )
-    out = kpis.kpi_columns(wide, f.cfg)
-    if start is not None:
-        out = out.where(F.col("report_date") >= F.lit(start).cast("date"))
-    return out
+    return kpis.kpi_columns(wide, f.cfg)
 
 
 def conform(kpi: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
 
-from agentlens.plans import jobs
+from agentlens.operators import kpis
+from agentlens.plans import jobs, report
 from tests.landing import ts, write_landing
 
 
@@ -43,6 +45,27 @@ def test_retention_is_joined_only_where_it_shows(spark, landing, job):
     assert result.count() == 1
 
 
+def test_report_of_a_day_looks_back_for_its_own_agents_only(spark, tmp_path, monkeypatch):
+    # Invented agents: 7 and 8 have both days, 9 only the first. The file of agent 8 names no platform.
+    files = [
+        (1, "downloads/P1/TT-P1-巴西-S1-代理报表-2025-10-30.csv", 9, ts("2025-10-31"), "日期,代理ID,渠道名称,首充人数"),
+        (2, "downloads/agents.csv", 9, ts("2025-10-31"), "日期,代理ID,首充人数"),
+    ]
+    keys = [(1, "29", "7"), (1, "30", "7"), (2, "29", "8"), (2, "30", "8"), (1, "29", "9")]
+    agents = [(i, file, i, f"2025-10-{day}", agent, None, "5", "5", "2", "80", "2", "40", "0", "0") for i, (file, day, agent) in enumerate(keys)]
+    f = jobs._facts(spark, write_landing(spark, tmp_path, export_files=files, agent_report_rows=agents))
+    day = dt.date(2025, 10, 30)
+    shown = ["report_date", "agent_id", "platform", "deposits", "running_deposits"]
+    every = [r for r in report.report_kpis(f).select(*shown).orderBy("agent_id").collect() if r.report_date == day]
+
+    joined, attach = [], kpis.attach_timeline
+    monkeypatch.setattr(kpis, "attach_timeline", lambda wide, *history: joined.append(wide) or attach(wide, *history))
+    assert report.report_kpis(f, day, day).select(*shown).orderBy("agent_id").collect() == every
+    assert [(r.agent_id, r.platform is None) for r in every] == [(7, False), (8, True)]
+    assert every[1].running_deposits == 2 * every[1].deposits > 0
+    assert {r.agent_id for r in joined[0].select("agent_id").collect()} == {7, 8}
+
+
 @pytest.mark.parametrize("stage", ["agent_lines", "std_agent", "std_fpltv"])
 def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, landing, capsys, stage):
     table = getattr(jobs._pipeline(spark, landing), stage)
