@@ -28,6 +28,7 @@ from agentlens.operators import cohorts
 
 KEY = list(config.REPORT_KEY)
 PA = ["platform", "agent_id"]
+RETENTION_MEANS = [f"{prefix}_mean_d{n}" for _, prefix in config.REPORT_RETENTION_KINDS for n in config.RETENTION_AGES]
 
 
 def attach_daily(wide: DataFrame, daily_totals: DataFrame) -> DataFrame:
@@ -97,11 +98,29 @@ def attach_timeline(wide: DataFrame, cohort_dedup: DataFrame, ret_sums: DataFram
         F.sum("_spend0").over(running).alias("running_spend"),
         F.sum("_spend0").over(month).alias("month_spend"),
     )
-    return out.where(F.col(cohorts.PROBE)).drop(cohorts.PROBE, "_deposits0", "_spend0")
+    return _with_retention_means(out.where(F.col(cohorts.PROBE)).drop(cohorts.PROBE, "_deposits0", "_spend0"), "_pa")
+
+
+def _with_retention_means(running: DataFrame, suffix: str) -> DataFrame:
+    """The mean rates in place of the running counts and sums that they come from, which have ``suffix``."""
+    means = [
+        cohorts.mean_from_running(prefix, n, suffix).alias(f"{prefix}_mean_d{n}")
+        for _, prefix in config.REPORT_RETENTION_KINDS
+        for n in config.RETENTION_AGES
+    ]
+    summed = [c for c in running.columns if c.endswith(suffix) and ("_lines_" in c or "_sum_d" in c)]
+    return running.select(*running.drop(*summed).columns, *means)
+
+
+def _fill_retention(wide: DataFrame, running: DataFrame, keys: list[str], suffix: str) -> DataFrame:
+    """Put the means of ``running`` where ``wide`` has none, so that no row carries more than one set of means."""
+    other = {c: f"{c}{suffix}" for c in RETENTION_MEANS}
+    joined = wide.join(_with_retention_means(running, suffix).withColumnsRenamed(other), keys, "left")
+    return joined.withColumns({c: F.coalesce(c, other[c]) for c in RETENTION_MEANS}).drop(*other.values())
 
 
 def attach_coarse_retention(wide: DataFrame, ret_sums: DataFrame, spine: DataFrame) -> DataFrame:
-    """Retention history means per agent id (all platforms) and per platform (all agents).
+    """Where ``wide`` has no retention mean: that of the agent id on all platforms, else that of the platform for all agents.
 
     ``spine`` has the keys of ``wide``, from before anything was joined to them, so that no join is done again for them.
     """
@@ -114,7 +133,8 @@ def attach_coarse_retention(wide: DataFrame, ret_sums: DataFrame, spine: DataFra
         ["platform"],
         "_p",
     )
-    return wide.join(by_agent, ["agent_id", "report_date"], "left").join(by_platform, ["platform", "report_date"], "left")
+    wide = _fill_retention(wide, by_agent, ["agent_id", "report_date"], "_a")
+    return _fill_retention(wide, by_platform, ["platform", "report_date"], "_p")
 
 
 def report_measures(
@@ -171,21 +191,9 @@ def base_columns() -> dict[str, str]:
     }
 
 
-def _retention_mean_sql(prefix: str, n: int) -> str:
-    def mean(suffix: str) -> str:
-        return f"CASE WHEN {prefix}_lines{suffix} > 0 THEN {prefix}_sum_d{n}{suffix} / {prefix}_lines{suffix} END"
-
-    return f"coalesce({mean('_pa')}, {mean('_a')}, {mean('_p')}, CAST(0 AS DOUBLE))"
-
-
 def kpi_columns(wide: DataFrame, cfg: config.ReportConfig) -> DataFrame:
     """Every report measure and ratio per key, unrounded."""
     base = base_columns()
-    means = {
-        f"{prefix}_mean_d{n}": _retention_mean_sql(prefix, n)
-        for _, prefix in config.REPORT_RETENTION_KINDS
-        for n in config.RETENTION_AGES
-    }
     w = wide.select(
         *KEY,
         "agent_name",
@@ -198,7 +206,7 @@ def kpi_columns(wide: DataFrame, cfg: config.ReportConfig) -> DataFrame:
         "month_spend",
         *[F.expr(sql).alias(k) for k, sql in base.items()],
         *[F.col(f"asof_d{n}") for n in config.FPLTV_AGES],
-        *[F.expr(sql).alias(k) for k, sql in means.items()],
+        *[F.coalesce(c, F.lit(0.0)).alias(c) for c in RETENTION_MEANS],
     )
     ratio = cells.ratio_sql
     if cfg.withdrawal_estimate == "scale":

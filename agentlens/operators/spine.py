@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,12 @@ def build_spine(
     return build_spine_from_keys(agent_daily, keys, carry)
 
 
-def build_spine_from_keys(agent_daily: DataFrame, cohort_keys: DataFrame, carry: tuple[str, ...] | list[str] = ()) -> DataFrame:
+def build_spine_from_keys(
+    agent_daily: DataFrame,
+    cohort_keys: DataFrame,
+    carry: tuple[str, ...] | list[str] = (),
+    store: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """The spine from agent facts and candidate cohort keys (report_date, platform, agent_id).
 
     A cohort key takes the name and department of that day's agent row with
@@ -31,6 +38,9 @@ def build_spine_from_keys(agent_daily: DataFrame, cohort_keys: DataFrame, carry:
     equi joins at key grain; nothing grows with history squared. Columns
     named in ``carry`` ride along from the agent facts (null on cohort keys),
     so the agent measures need no join back onto the spine.
+
+    ``store`` may write the rows of cohort keys and return them read back, for
+    a spine that is used several times.
     """
     agent_keys = agent_daily.select(*KEY, "agent_name", "department", F.lit("agent").alias("source"), *carry)
     cohort = (
@@ -49,7 +59,7 @@ def build_spine_from_keys(agent_daily: DataFrame, cohort_keys: DataFrame, carry:
         F.col("dims.department").alias("department"),
         F.lit("cohort").alias("source"),
     )
-    return agent_keys.unionByName(cohort_rows, allowMissingColumns=True)
+    return agent_keys.unionByName(store(cohort_rows), allowMissingColumns=True)
 
 
 def spine_summary(spine: DataFrame) -> DataFrame:

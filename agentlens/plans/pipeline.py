@@ -49,6 +49,14 @@ class ReportPipeline:
     def name_map(self) -> DataFrame:
         return standardize.name_to_id(standardize.named_ids(self.std_ops))
 
+    def store_files(self, folder: str) -> "ReportPipeline":
+        """Write what the names and headers of the files tell once under ``folder`` and use the stored copy from here on.
+
+        Agent, retention, cohort and cost lines are all joined with it. Call it before any of those stages is first used.
+        """
+        self.__dict__["files"] = sinks.write_table(self.files, f"{folder.rstrip('/')}/files")
+        return self
+
     def store_name_map(self, folder: str) -> "ReportPipeline":
         """Write the learned name map once under ``folder`` and use the stored copy from here on.
 
@@ -190,7 +198,8 @@ class ReportFacts:
     def materialize(self, folder: str, needed: tuple[str, ...] | None = None) -> "ReportFacts":
         """Write the fact tables under ``folder`` and return the facts read back from there.
 
-        With ``needed``, only the agent facts, the keys of cohorts and the named facts are
+        The spine's rows of cohort keys are stored beside them, as the report uses the spine
+        several times. With ``needed``, only the agent facts, the keys of cohorts and the named facts are
         built; the others are empty, so that Spark drops their joins from the plan.
         """
         stored = {}
@@ -202,11 +211,14 @@ class ReportFacts:
             if needed is not None and f.name not in ("agent_facts", *needed):
                 stored[f.name] = table.limit(0)
                 continue
-            stored[f.name] = sinks.write_table(table, f"{folder}/{f.name}")
+            path = f"{folder}/{f.name}"
+            stored[f.name] = sinks.write_parts(table, path, "grain") if "grain" in table.columns else sinks.write_table(table, path)
         out = ReportFacts(cfg=self.cfg, **stored)
         if needed is not None:
             keys = replace(self, **{name: stored[name] for name in needed}).cohort_keys
             out.__dict__["cohort_keys"] = sinks.write_table(keys.distinct(), f"{folder}/cohort_keys")
+        else:
+            out.__dict__["spine_with_facts"] = out._spine(store=lambda rows: sinks.write_table(rows, f"{folder}/cohort_rows"))
         return out
 
     @cached_property
@@ -219,8 +231,11 @@ class ReportFacts:
     @cached_property
     def spine_with_facts(self) -> DataFrame:
         """The spine carrying the agent measures and promotion tag of agent keys (null on cohort keys)."""
+        return self._spine()
+
+    def _spine(self, **options) -> DataFrame:
         carried = [*config.AGENT_COUNTS, *config.AGENT_AMOUNTS, "promotion_method"]
-        return spine.build_spine_from_keys(self.agent_facts, self.cohort_keys, carry=carried)
+        return spine.build_spine_from_keys(self.agent_facts, self.cohort_keys, carry=carried, **options)
 
     def source_dates(self) -> DataFrame:
         """Every day a counted source covers, flagged when it comes from the agent report."""

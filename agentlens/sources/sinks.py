@@ -104,6 +104,12 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_parts(df: DataFrame, path: str, part: str) -> DataFrame:
+    """``write_table`` with a folder for each value of the column ``part``, so that who filters on it reads only those rows."""
+    df.write.mode("overwrite").partitionBy(part).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def store_records(records: DataFrame, path: str) -> DataFrame:
     """Store the records of raw files in one folder per kind, and return them read back, without the files that were unreadable.
 

@@ -6,8 +6,10 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from agentlens.operators import kpis
+from agentlens import config
+from agentlens.operators import cohorts, kpis
 from agentlens.plans import jobs, report
 from tests.landing import ts, write_landing
 
@@ -38,6 +40,15 @@ def test_costs_are_joined_once_for_the_report(spark, landing, capsys):
     assert len(scans) == 2  # by channel and by platform
 
 
+def test_report_reads_a_stored_spine_and_only_the_grains_it_asks_for(spark, landing, capsys):
+    f = jobs._facts(spark, landing)
+    capsys.readouterr()
+    report.range_agent_report(f).explain()
+    plan = capsys.readouterr().out
+    assert "LeftAnti" not in plan  # cohort keys were told from agent keys when the facts were stored
+    assert re.search(r"PartitionFilters: \[[^\]]*grain#", plan)
+
+
 @pytest.mark.parametrize("job", [jobs.net_deposit_kpis, jobs.referral_share, jobs.month_spend, jobs.ltv_columns])
 def test_retention_is_joined_only_where_it_shows(spark, landing, job):
     result = job(spark, landing)
@@ -77,3 +88,17 @@ def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, landing, c
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000  # bytes; longer methods are interpreted
+
+
+def test_retention_of_all_platforms_then_of_all_agents_fills_what_an_agent_lacks(spark):
+    # Invented agents: 7 has retention on P1 only, 8 none. A null platform gets what its agent has elsewhere.
+    day = dt.date(2025, 10, 30)
+    rates = ", ".join(f"double({20 if n == 1 else 0}) ret_d{n}" for n in config.RETENTION_AGES)
+    lines = spark.sql(f"SELECT 'ret_login' kind, date'2025-10-29' cohort_date, 'P1' platform, 7L agent_id, {rates}")
+    keys = [(day, "P1", 7, 50.0), (day, "P2", 7, None), (day, None, 7, None), (day, "P1", 8, None), (day, "P2", 8, None), (day, None, 8, None)]
+    spine = spark.createDataFrame(keys, "report_date date, platform string, agent_id bigint, login_mean_d1 double")
+    wide = spine.withColumns({c: F.lit(None).cast("double") for c in kpis.RETENTION_MEANS if c != "login_mean_d1"})
+    found = kpis.attach_coarse_retention(wide, cohorts.retention_sums(lines), spine.drop("login_mean_d1")).collect()
+    assert {(r.platform, r.agent_id): r.login_mean_d1 for r in found} == {
+        ("P1", 7): 50, ("P2", 7): 20, (None, 7): 20, ("P1", 8): 20, ("P2", 8): None, (None, 8): None,
+    }
