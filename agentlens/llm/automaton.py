op6_secrets: search with one look-up a byte, and build the automata with less work

Symptom: finding credentials takes far more Python time than any other part of the query.
Evidence: each byte cost an addition, a look-up and a comparison in Python. Each Python worker also followed the same sets of nodes again and again while it built its automata.
Fix: a search steps through lists that lead straight to the next state's list, and the build remembers where a set of nodes leads. The automata, and the matches, stay as they were.
Effect: at 0.6 GB of input CPU 371 -> 277 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2178 -> 1420 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 61 -> 42 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 212 -> 182 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import cache
 from heapq import heappop, heappush
 
 import numpy as np
@@ -35,7 +36,7 @@ class _Graph:
         self.read.append(read)
         return len(self.free) - 1
 
-    def around(self, nodes: set[int]) -> frozenset[int]:
+    def around(self, nodes: frozenset[int]) -> frozenset[int]:
         todo, seen = list(nodes), set(nodes)
         while todo:
             new = [x for x in self.free[todo.pop()] if x not in seen]
@@ -155,7 +156,8 @@ class Automaton:
         reads = [[k for k, x in enumerate(sets) if present[k]] for present in kinds]
         code_of = {x: [c for c, read in enumerate(reads) if k in read] for k, x in enumerate(sets)}
 
-        begin = graph.around(set(starts))
+        around = cache(graph.around)  # most states lead on to a few sets of nodes
+        begin = around(frozenset(starts))
         numbers, todo, table = {begin: 0}, [begin], []
         while todo:
             nodes, todo = todo, []
@@ -164,10 +166,10 @@ class Automaton:
                 for read in filter(None, map(graph.read.__getitem__, state)):
                     for c in code_of[read[0]]:
                         to[c].add(read[1])
-                after = [graph.around(x) for x in to]
+                after = [around(frozenset(x)) for x in to]
                 if search:
                     after += [state - x if end in state else state for x, end in zip(own, last, strict=True)]
-                    after += [state if x in state else state | graph.around({x}) for x in starts]
+                    after += [state if x in state else state | around(frozenset({x})) for x in starts]
                 for x in after:
                     if x not in numbers:
                         numbers[x] = len(numbers)
@@ -192,9 +194,20 @@ class Automaton:
         self.switches: list[list[int]] = (rows[:, self.width :] * self.width).tolist()
         self.ends = [ends[x] for x in first]
         self.first_end = next((i for i, x in enumerate(self.ends) if x), len(self.ends)) * self.width
+        self.rows = self._rows(rows[:, : self.width].tolist()) if rows.shape[1] > self.width else []
         dead = [i for i, x in enumerate(self.ends) if not x and (rows[i, : self.width] == i).all()]
         self.dead = dead[0] * self.width if dead else -1
 
+    def _rows(self, table: list[list[int]]) -> list[list]:
+        """For each state a list of the next states' lists, with None for those in which a match ends, and last its own number.
+
+        A search takes a step with one look-up in it.
+        """
+        rows: list[list] = [[] for _ in table]
+        for i, (row, to) in enumerate(zip(rows, table, strict=True)):
+            row += [None if self.ends[x] else rows[x] for x in to] + [i * self.width]
+        return rows
+
     def longest(self, signs: Iterator[int]) -> int:
         """The length of the longest match that starts with the first of the signs."""
         state, steps, found = self.start, self.steps, 0
@@ -218,15 +231,20 @@ class Scanner:
     def spans(self, text: bytes) -> list[tuple[int, int, int]]:
         """Start, end and rule number of all valid matches, sorted."""
         codes, width, steps, first_end = text.translate(self.all.codes), self.all.width, self.all.steps, self.all.first_end
-        state, at, found = self.all.start, 0, []
+        state, at, found, rows = self.all.start, 0, [], self.all.rows
         view, passed, waiting = memoryview(text), [0] * len(self.rules), []
         while True:
             stop = waiting[0][0] if waiting else len(codes)
             rest = iter(codes[at:stop] if at or stop < len(codes) else codes)
+            row = rows[state // width]
             for code in rest:
-                state = steps[state + code]
-                if state >= first_end:
+                after = row[code]
+                if after is None:
+                    state = steps[row[-1] + code]
                     break
+                row = after
+            else:
+                state = row[-1]
             at = stop - rest.__length_hint__()
             if state >= first_end:
                 for rule in self.all.ends[state // width]:
